@@ -8,7 +8,7 @@ applied unchanged to registrations.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +30,12 @@ def encoding_stages(spec: OfferSpec = DEFAULT_SPEC) -> list:
     """
     spec.check()
     cats = list(spec.categories)
+    # Category values become non-empty keys ('=' + value) so that an empty
+    # string is an ordinary category; the shared prefix keeps their order.
+    keys = ", ".join(f"concat('=', `{c}`) AS `{c}_key`" for c in cats)
+    keyer = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
     indexer = StringIndexer(
-        inputCols=cats,
+        inputCols=[f"{c}_key" for c in cats],
         outputCols=[f"{c}_index" for c in cats],
         handleInvalid="keep",
         stringOrderType="frequencyDesc",
@@ -46,7 +50,7 @@ def encoding_stages(spec: OfferSpec = DEFAULT_SPEC) -> list:
         inputCols=[f"{c}_vec" for c in cats] + list(spec.integers), outputCol=FEATURES, handleInvalid="error"
     )
     scaler = StandardScaler(inputCol=FEATURES, outputCol=SCALED, withStd=True, withMean=False)
-    return [indexer, encoder, assembler, scaler]
+    return [keyer, indexer, encoder, assembler, scaler]
 
 
 def fit_encoder(filled: DataFrame, spec: OfferSpec = DEFAULT_SPEC) -> PipelineModel:

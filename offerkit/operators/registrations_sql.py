@@ -236,3 +236,45 @@ SELECT column_name, count(*) AS "values", sum((ps - pt) * ln(ps / pt)) AS psi,
        arg_min(value, (-shift, value)) AS top_shift
 FROM f GROUP BY column_name
 """
+
+PAYLOAD_TYPE_ERRORS = DECODED + """
+, objs AS (SELECT payload FROM decoded WHERE pobj), keys AS (SELECT payload, json_keys(payload) AS ks FROM objs),
+fields(field, kind) AS (VALUES ('user_id', 'id'), ('ip_country', 's'), ('device_country', 's'), ('device_language', 's'),
+  ('platform', 's'), ('platform_store', 's'), ('smartphone_brand', 's'), ('is_organic', 'i'), ('child_age', 'i'),
+  ('child_smartphone_brand', 's')),
+x AS (
+  SELECT f.field, f.kind, json_type(k.payload, '$.' || f.field) AS t,
+         CASE WHEN json_type(k.payload, '$.' || f.field) = 'VARCHAR' THEN json_extract_string(k.payload, '$.' || f.field)
+              ELSE json_extract(k.payload, '$.' || f.field)::VARCHAR END AS v,
+         list_contains(k.ks, f.field) AS exact,
+         len(list_filter(k.ks, lambda e: lower(e) = lower(f.field))) > 0 AS ci
+  FROM keys k CROSS JOIN fields f
+)
+SELECT field,
+  count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL') AS present,
+  count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL' AND (
+      (kind = 's' AND t <> 'VARCHAR')
+   OR (kind = 'i' AND NOT (t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
+   OR (kind = 'id' AND NOT (regexp_full_match(v, '[0-9]+') AND length(regexp_replace(v, '^0+', '')) <= 10
+                            AND TRY_CAST(v AS HUGEINT) <= 2147483647)))) AS wrong_type,
+  count(*) FILTER (WHERE NOT exact AND ci) AS misnamed
+FROM x GROUP BY field
+"""
+
+SIGNUPS_PER_HOUR = DECODED + """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS registrations, count(DISTINCT user_id) AS users
+FROM valid GROUP BY 1
+"""
+
+FIRST_REGISTRATION_PER_USER = DECODED + """
+SELECT "partition", "offset", "timestamp", user_id, ip_country, device_country, device_language, platform,
+       platform_store, smartphone_brand, is_organic, child_age, child_smartphone_brand
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp", "partition", "offset") AS rn FROM valid
+) WHERE rn = 1
+"""
+
+LAND_REGISTRATION_LOG = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM registration_log
+"""

@@ -1,0 +1,51 @@
+"""A keyed result table kept as immutable Parquet versions.
+
+Used by streaming jobs whose state emits updated rows (update mode): each
+micro-batch merges its updates into a new version, replacing rows with the
+same key. Merging the same updates again yields the same rows, so a
+replayed micro-batch leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d{9})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def versions(self) -> list[int]:
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            m = _VERSION.match(st.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def read(self) -> DataFrame:
+        vs = self.versions()
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={vs[-1]:09d}"))
+
+    def merge(self, updates: DataFrame, keys: list[str]) -> None:
+        """Write a new version: current rows whose key is not updated, plus the updates."""
+        vs = self.versions()
+        v = (vs[-1] + 1) if vs else 1
+        current = self.read()
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(updates.select(*self.schema.fieldNames()))
+        merged.write.parquet(os.path.join(self.root, f"v={v:09d}"))
