@@ -24,6 +24,9 @@ from offerkit.operators.training import fill_unknown_categories, fill_values, im
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
 
+ROWS_PER_PARTITION = 250_000
+
+
 def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
     return GBTRegressor(
         featuresCol=SCALED,
@@ -86,7 +89,13 @@ def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelis
     """Fit encoder and eight heads on the (filled, labelled) training rows."""
     encoder = Pipeline(stages=encoding_stages(spec)).fit(train)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
-    encoded = encoder.transform(train).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.count()
+    # Tree fitting runs several small jobs per iteration; with few rows per
+    # partition their task overhead dominates, so size partitions by rows.
+    partitions = max(1, -(-rows // ROWS_PER_PARTITION))
+    encoded = (
+        encoder.transform(train).select(*needed).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         encoded.count()
         estimators = heads(spec)
