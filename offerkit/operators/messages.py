@@ -18,9 +18,38 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 REASONS = ("malformed", "no_payload", "bad_user_id", "missing_field")
 
 
+def spread(df: DataFrame, keys=MESSAGE_KEY) -> DataFrame:
+    """Hash-partition a batch input by message key when it has fewer splits than
+    the cluster has cores.
+
+    Decoding is CPU-bound; an export held in a few large row groups would
+    otherwise be parsed by a few tasks. Partitioning by the message key also
+    lets the later de-duplication reuse this partitioning instead of
+    shuffling again. Inputs with enough splits (the large-scale case) and
+    streams are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
+def _input(log: DataFrame, *cols: str) -> DataFrame:
+    return spread(log.select(*MESSAGE_KEY, *cols))
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message: verbatim copies collapse (hash shuffle on the message key)."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per message.
+
+    Rows sharing a message key are verbatim copies, so whole-row
+    ``distinct`` collapses them exactly. It runs as a hash aggregate (a
+    key-only de-duplication would keep the other columns with ``first`` and
+    fall back to a sort-based aggregate), and it reuses an input already
+    hash-partitioned by the message key instead of shuffling again.
+    """
+    return df.distinct()
 
 
 def decode_messages(log: DataFrame) -> DataFrame:
@@ -30,14 +59,14 @@ def decode_messages(log: DataFrame) -> DataFrame:
 
 def decode_envelopes(log: DataFrame) -> DataFrame:
     """partition, offset, schema_type, schema_optional and payload text per message."""
-    env = with_envelope(log.select(*MESSAGE_KEY, "value"))
+    env = with_envelope(_input(log, "value"))
     out = env.select(*MESSAGE_KEY, "schema_type", "schema_optional", "payload")
     return distinct_messages(out).drop("topic")
 
 
 def decode_registration_payloads(log: DataFrame) -> DataFrame:
     """The ten typed registration fields of each message's payload."""
-    dec = with_payload_fields(with_envelope(log.select(*MESSAGE_KEY, "value")))
+    dec = with_payload_fields(with_envelope(_input(log, "value")))
     out = dec.select(*MESSAGE_KEY, "user_id_text", *REGISTRATION_FIELDS)
     out = out.select(
         *MESSAGE_KEY,
@@ -50,7 +79,7 @@ def decode_registration_payloads(log: DataFrame) -> DataFrame:
 
 def coerce_user_ids(log: DataFrame) -> DataFrame:
     """Each payload's id text and the non-negative 32-bit id it denotes (or null)."""
-    dec = decode_messages(log.select(*MESSAGE_KEY, "value"))
+    dec = decode_messages(_input(log, "value"))
     return distinct_messages(dec.select(*MESSAGE_KEY, "user_id_text", "user_id")).drop("topic")
 
 
@@ -60,7 +89,7 @@ VALID_COLUMNS = ["partition", "offset", "timestamp", "user_id", *REGISTRATION_FI
 def outcomes(log: DataFrame) -> DataFrame:
     """One row per distinct message with its validation reason (null when valid)
     and the decoded fields; the common input of validation reports."""
-    dec = decode_messages(log.select(*MESSAGE_KEY, "timestamp", "value"))
+    dec = decode_messages(_input(log, "timestamp", "value"))
     return distinct_messages(
         dec.select(*MESSAGE_KEY, "timestamp", "user_id", *REGISTRATION_FIELDS, "event_time",
                    "reason", "missing_field", "text")
@@ -73,7 +102,7 @@ def validate_registrations(log: DataFrame, observation: Observation | None = Non
     Verbatim copies count once. When ``observation`` is given it receives
     ``messages`` (distinct messages seen) and ``dropped`` once an action runs.
     """
-    dec = decode_messages(log.select(*MESSAGE_KEY, "timestamp", "value"))
+    dec = decode_messages(_input(log, "timestamp", "value"))
     slim = distinct_messages(
         dec.select(*MESSAGE_KEY, "timestamp", "user_id", *REGISTRATION_FIELDS, "event_time", "reason")
     )
@@ -89,14 +118,14 @@ def validate_registrations(log: DataFrame, observation: Observation | None = Non
 def valid_registrations_fast(log: DataFrame) -> DataFrame:
     """Valid registrations without a drop count: filters before the shuffle so
     only valid rows are de-duplicated."""
-    dec = decode_messages(log.select(*MESSAGE_KEY, "timestamp", "value"))
+    dec = decode_messages(_input(log, "timestamp", "value"))
     valid = dec.where(F.col("reason").isNull()).select(*MESSAGE_KEY, *VALID_COLUMNS[2:])
     return distinct_messages(valid).select(*VALID_COLUMNS)
 
 
 def quarantine_invalid_registrations(log: DataFrame) -> DataFrame:
     """Every message validation drops, with the first reason that applies."""
-    dec = decode_messages(log.select(*MESSAGE_KEY, "value"))
+    dec = decode_messages(_input(log, "value"))
     bad = dec.where(F.col("reason").isNotNull()).select(
         *MESSAGE_KEY,
         "reason",
@@ -108,9 +137,9 @@ def quarantine_invalid_registrations(log: DataFrame) -> DataFrame:
 
 def registration_drop_counts(log: DataFrame) -> DataFrame:
     """Distinct messages per validation outcome, plus 'copy' for repeated rows."""
-    dec = decode_messages(log.select(*MESSAGE_KEY, "value"))
-    per_message = dec.groupBy(*MESSAGE_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.coalesce("reason", F.lit("valid"))).alias("outcome")
+    dec = decode_messages(_input(log, "value"))
+    per_message = dec.groupBy(*MESSAGE_KEY, F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n")
     )
     counts = per_message.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     copies = per_message.agg(F.sum(F.col("n") - 1).alias("messages")).select(

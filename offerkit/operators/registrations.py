@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.functions.ids import coerce_user_id
-from offerkit.operators.messages import MESSAGE_KEY, distinct_messages, with_envelope
+from offerkit.operators.messages import MESSAGE_KEY, distinct_messages, spread, with_envelope
 from offerkit.spec import CATEGORY_COLUMNS, REGISTRATION_FIELDS
 
 REGISTRATION_COLUMNS = ["partition", "offset", "timestamp", "user_id", *REGISTRATION_FIELDS]
@@ -48,7 +48,7 @@ def first_registration_per_user(valid: DataFrame) -> DataFrame:
 def top_registering_users(valid: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` users with the most distinct valid messages, ranked, with their share."""
     per_user = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    total = per_user.agg(F.sum("messages")).scalar()
     top = per_user.orderBy(F.col("messages").desc(), F.col("user_id").asc()).limit(n)
     ranked = top.select(
         F.row_number().over(_global_order(F.col("messages").desc(), F.col("user_id").asc())).alias("rank"),
@@ -146,7 +146,7 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
 def payload_type_errors(log: DataFrame) -> DataFrame:
     """Per payload field: values present, present with an unusable JSON type or
     range, and messages carrying the field only under a wrongly-cased name."""
-    env = distinct_messages(with_envelope(log.select(*MESSAGE_KEY, "value")).select(*MESSAGE_KEY, "payload"))
+    env = distinct_messages(with_envelope(spread(log.select(*MESSAGE_KEY, "value"))).select(*MESSAGE_KEY, "payload"))
     obj = env.select(F.try_parse_json("payload").alias("p")).where(
         F.col("p").isNotNull() & F.schema_of_variant("p").startswith("OBJECT")
     )
