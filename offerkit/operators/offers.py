@@ -255,3 +255,16 @@ def evaluate_function_auc(scored: DataFrame, users: DataFrame, threshold: float
             )
         )
     return pairs.agg(*aggs).select(F.inline(F.array(*parts)))
+
+
+def lookup_coverage_by_channel(lookups: DataFrame, store: DataFrame) -> DataFrame:
+    """Per lookup channel: requests, requests whose typed key names a user, and
+    requests that found a current offer, with the found share."""
+    found = lookup_offers(lookups, store).select("request_id", "user_id", "found")
+    per = lookups.select("request_id", "channel").join(found, "request_id")
+    out = per.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("user_id").alias("with_user"),
+        F.count_if("found").alias("found"),
+    )
+    return out.withColumn("found_share", F.when(F.col("requests") > 0, F.col("found") / F.col("requests")))

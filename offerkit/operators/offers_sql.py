@@ -205,3 +205,10 @@ OFFER_MIX_BY_SEGMENT = (
     + LATEST_REGISTRATION_PER_USER
     + "))" + OFFER_MIX_BY_SEGMENT_TAIL
 )
+
+LOOKUP_COVERAGE_BY_CHANNEL = """
+WITH l AS (""" + LOOKUP_OFFERS + """)
+SELECT o.channel, count(*) AS requests, count(l.user_id) AS with_user, count(*) FILTER (WHERE l.found) AS found,
+       (count(*) FILTER (WHERE l.found)) / count(*) AS found_share
+FROM offer_lookups o JOIN l USING (request_id) GROUP BY o.channel
+"""

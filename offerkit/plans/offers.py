@@ -70,6 +70,11 @@ def lookup_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.lookup_offers(_t(spark, data_dir, "offer_lookups"), _t(spark, data_dir, "offer_store"))
 
 
+def lookup_coverage_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lookups per channel name a user and find a current offer."""
+    return O.lookup_coverage_by_channel(_t(spark, data_dir, "offer_lookups"), _t(spark, data_dir, "offer_store"))
+
+
 def encode_offer_key_values(spark: SparkSession, data_dir: str, at: int = 1775001600) -> DataFrame:
     """Store key and JSON value of each user's latest scored offer."""
     return O.encode_offer_key_values(_t(spark, data_dir, "scored_batches"), F.lit(at).cast("bigint"))

@@ -137,3 +137,28 @@ def test_clean_user_key(spark):
     df = spark.createDataFrame([(" 10 ",), ("0012",), ("user-12",), ("",), (None,), ("12345678901",), ("2147483648",)], "t string")
     got = [r[0] for r in df.select(clean_user_key(F.col("t"))).collect()]
     assert got == [10, 12, None, None, None, None, None]
+
+
+def test_published_messages_decode_to_their_fields(spark):
+    from offerkit.sinks.topic import encode_registrations
+
+    users = spark.createDataFrame(
+        [(1, "br", "br", "pt", "iOS", "App Store", "acme", 1, 7, "zen"),
+         (2, None, "ua", "uk", "Android", "", "ñandú \u00e9", 0, None, "x")],
+        "user_id bigint, ip_country string, device_country string, device_language string, platform string, "
+        "platform_store string, smartphone_brand string, is_organic int, child_age int, child_smartphone_brand string",
+    )
+    msgs = encode_registrations(users, "2026-04-01T00:00:00Z")
+    env = json.loads(bytes(msgs.orderBy("key").first()["value"]).decode())
+    assert env["schema"] == {"type": "string", "optional": False}
+    assert env["payload"]["timestamp"] == "2026-04-01T00:00:00Z" and env["payload"]["user_id"] == "1"
+    log = msgs.select(
+        "key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("key").cast("string").cast("bigint").alias("offset"), F.lit(T0).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    back = messages.decode_registration_payloads(log).orderBy("offset").collect()
+    src = users.orderBy("user_id").collect()
+    for b, u in zip(back, src):
+        assert b["user_id_text"] == str(u["user_id"])
+        for c in ("ip_country", "platform_store", "smartphone_brand", "child_age", "is_organic"):
+            assert b[c] == u[c]

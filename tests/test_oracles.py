@@ -49,6 +49,7 @@ CASES = [
     ("evaluate_offer_rmse", offers.evaluate_offer_rmse, offers_sql.EVALUATE_OFFER_RMSE),
     ("evaluate_function_auc", offers.evaluate_function_auc, offers_sql.EVALUATE_FUNCTION_AUC),
     ("sink_offer_batches", streams.sink_offer_batches, offers_sql.SINK_OFFER_BATCHES),
+    ("lookup_coverage_by_channel", offers.lookup_coverage_by_channel, offers_sql.LOOKUP_COVERAGE_BY_CHANNEL),
 ]
 
 
@@ -60,3 +61,26 @@ def test_small_tables(spark, small_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_approx_distinct_within_bound(spark, small_dir):
+    from support import duck
+
+    got = {r["day"]: r for r in registrations.approx_distinct_registrants_daily(spark, small_dir).collect()}
+    _, exact = duck(small_dir, registrations_sql.APPROX_DISTINCT_REGISTRANTS_DAILY)
+    assert len(got) == len(exact)
+    for day, n, users in exact:
+        assert got[day]["registrations"] == n
+        assert abs(got[day]["approx_users"] - users) <= 0.15 * users
+
+
+def test_offer_quantiles_rank_error(spark, small_dir):
+    import os
+
+    hist = spark.read.parquet(os.path.join(small_dir, "offer_history.parquet"))
+    costs = sorted(r[0] for r in hist.select("predicted_cost").collect())
+    n = len(costs)
+    for r in offers.approx_offer_cost_quantiles(spark, small_dir).collect():
+        lo = sum(1 for c in costs if c < r["cost"])
+        hi = sum(1 for c in costs if c <= r["cost"])
+        assert lo - 0.01 * n <= r["p"] * n <= hi + 0.01 * n
