@@ -137,6 +137,9 @@ def train_offer_model_job(spark: SparkSession, input_path: str, model_path: str,
     users = read_training_table(spark, input_path)
     nulls = T.profile_nulls(users)
     summary = T.profile_summary(users)
+    # The profile is kept beside the model: it describes the data it was fitted on.
+    nulls.write.mode("overwrite").parquet(model_path.rstrip("/") + "_profile/nulls")
+    summary.write.mode("overwrite").parquet(model_path.rstrip("/") + "_profile/summary")
     prepared = PreparedTraining(users, spec)
     model = fit_offer_model(prepared.train, spec)
     save_model(model, model_path)
@@ -178,10 +181,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def train_offer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the eight heads on past users, save the model and return hold-out metrics."""
     path = model_path_for(spark, data_dir)
-    result = train_offer_model_job(spark, table_path(data_dir, "user_experience"), path)
     with _LOCK:
-        _MODELS[(spark.sparkContext.applicationId, path)] = load_model(path)
-    return result.metrics
+        _MODELS.pop((spark.sparkContext.applicationId, path), None)
+    return train_offer_model_job(spark, table_path(data_dir, "user_experience"), path).metrics
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
