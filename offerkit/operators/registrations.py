@@ -129,7 +129,7 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
     msgs = distinct_messages(
         log.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(*MESSAGE_KEY, "key", "value")
     )
-    grouped = msgs.groupBy("topic", "partition", F.xxhash64("key", "value").alias("h"), "key", "value").agg(
+    grouped = msgs.groupBy("topic", "partition", "key", "value").agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("messages"),
