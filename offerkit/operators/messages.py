@@ -141,12 +141,20 @@ def registration_drop_counts(log: DataFrame) -> DataFrame:
     per_message = dec.groupBy(*MESSAGE_KEY, F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    counts = per_message.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
-    copies = per_message.agg(F.sum(F.col("n") - 1).alias("messages")).select(
-        F.lit("copy").alias("outcome"), F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
+    per_outcome = per_message.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("n") - 1).alias("copies")
     )
-    names = log.sparkSession.createDataFrame([(o,) for o in ("valid",) + REASONS], "outcome string")
-    filled = names.join(counts, "outcome", "left").select(
+    names = log.sparkSession.createDataFrame([(o,) for o in ("valid",) + REASONS + ("copy",)], "outcome string")
+    # 'copy' gathers the repeated rows of every outcome; the other rows count messages.
+    folded = per_outcome.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("outcome"), F.col("messages")),
+                F.struct(F.lit("copy").alias("outcome"), F.col("copies").alias("messages")),
+            )
+        ).alias("r")
+    ).groupBy("r.outcome").agg(F.sum("r.messages").alias("messages"))
+    filled = names.join(folded, "outcome", "left").select(
         "outcome", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")
     )
-    return filled.unionByName(copies)
+    return filled
