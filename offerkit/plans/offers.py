@@ -80,15 +80,16 @@ def encode_offer_key_values(spark: SparkSession, data_dir: str, at: int = 177500
     return O.encode_offer_key_values(_t(spark, data_dir, "scored_batches"), F.lit(at).cast("bigint"))
 
 
-def migrate_offer_store_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored offers of both forms as typed columns; the store is rewritten as JSON."""
+def migrate_offer_store_values(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stored offers of both forms as typed columns; the store is rewritten as JSON
+    (a new version under ``store_root``)."""
     dump = _t(spark, data_dir, "offer_store")
     parsed = parse_store(dump)
     rewritten = parsed.select(
         "key",
         F.to_json(F.struct("user_id", *PREDICTION_COLUMNS, "inserted_datetime")).alias("value"),
     )
-    store = OfferStore(spark, fresh_dir(spark, "migrated_offer_store"))
+    store = OfferStore(spark, store_root or fresh_dir(spark, "migrated_offer_store"))
     store.write_version(replace_offers(store.read().unionByName(_seed_rows(dump)), rewritten))
     return parsed
 
@@ -169,7 +170,7 @@ def score_valid(model, valid: DataFrame) -> DataFrame:
 def score_registrations_batch(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Every distinct valid sign-up scored with the saved model; drops reach ``observation``."""
     model = offer_model(spark, data_dir)
-    valid = validate_registrations(_t(spark, data_dir, "registration_log"), observation or Observation("drops"))
+    valid = validate_registrations(_t(spark, data_dir, "registration_log"), observation or Observation())
     return score_valid(model, valid)
 
 
