@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.functions.ids import clean_user_key
-from offerkit.functions.store_values import offer_value_json, parse_store
+from offerkit.functions.store_values import digit_key, offer_value_json, parse_offer_value, parse_store, value_format
 from offerkit.spec import FUNCTION_LABELS, FUNCTION_PREDICTIONS, PREDICTION_COLUMNS
 
 HISTORY_COLUMNS = ["user_id", *PREDICTION_COLUMNS, "_inserted_datetime"]
@@ -268,3 +268,23 @@ def lookup_coverage_by_channel(lookups: DataFrame, store: DataFrame) -> DataFram
         F.count_if("found").alias("found"),
     )
     return out.withColumn("found_share", F.when(F.col("requests") > 0, F.col("found") / F.col("requests")))
+
+
+def store_key_audit(store: DataFrame) -> DataFrame:
+    """Entries of the current-offer store per key class and value format.
+
+    Offer entries (digit-only keys) are split into 'json', 'legacy' and
+    'unparsable' values; other applications' keys are classed by the prefix
+    before their first ':' ('other' when there is none).
+    """
+    key = F.col("key")
+    klass = (
+        F.when(digit_key(key), F.lit("offer"))
+        .when(key.contains(":"), F.substring_index(key, ":", 1))
+        .otherwise(F.lit("other"))
+    )
+    parsed_id = parse_offer_value(F.col("value")).getField("user_id")
+    fmt = F.when(
+        digit_key(key), F.when(parsed_id.isNull(), F.lit("unparsable")).otherwise(value_format(F.col("value")))
+    )
+    return store.groupBy(klass.alias("key_class"), fmt.alias("value_format")).agg(F.count(F.lit(1)).alias("entries"))

@@ -212,3 +212,22 @@ SELECT o.channel, count(*) AS requests, count(l.user_id) AS with_user, count(*)
        (count(*) FILTER (WHERE l.found)) / count(*) AS found_share
 FROM offer_lookups o JOIN l USING (request_id) GROUP BY o.channel
 """
+
+STORE_KEY_AUDIT = r"""
+WITH k AS (
+  SELECT key, value,
+    CASE WHEN regexp_full_match(key, '[0-9]+') THEN 'offer'
+         WHEN contains(key, ':') THEN split_part(key, ':', 1) ELSE 'other' END AS key_class,
+    regexp_matches(value, '^\s*\{\s*''') AS legacy
+  FROM offer_store
+), j AS (
+  SELECT *, CASE WHEN legacy THEN replace(value, '''', '"') ELSE value END AS j FROM k
+)
+SELECT key_class,
+  CASE WHEN key_class = 'offer' THEN
+    CASE WHEN NOT json_valid(j) THEN 'unparsable'
+         WHEN TRY_CAST(json_extract_string(j, '$.user_id') AS BIGINT) IS NULL THEN 'unparsable'
+         WHEN legacy THEN 'legacy' ELSE 'json' END END AS value_format,
+  count(*) AS entries
+FROM j GROUP BY ALL
+"""

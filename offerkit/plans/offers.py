@@ -3,8 +3,6 @@ and the jobs that score sign-ups with the saved model."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +73,11 @@ def lookup_coverage_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.lookup_coverage_by_channel(_t(spark, data_dir, "offer_lookups"), _t(spark, data_dir, "offer_store"))
 
 
+def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-offer store entries per key class and stored value format."""
+    return O.store_key_audit(_t(spark, data_dir, "offer_store"))
+
+
 def encode_offer_key_values(spark: SparkSession, data_dir: str, at: int = 1775001600) -> DataFrame:
     """Store key and JSON value of each user's latest scored offer."""
     return O.encode_offer_key_values(_t(spark, data_dir, "scored_batches"), F.lit(at).cast("bigint"))

@@ -5,14 +5,13 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from offerkit.functions.store_values import parse_store
 from offerkit.operators.messages import validate_registrations
 from offerkit.operators.offers import latest_scored_per_user
 from offerkit.operators.registrations import latest_registration_per_user
-from offerkit.plans import offers, streams, training
+from offerkit.plans import offers, training
 from offerkit.plans.model import PreparedTraining
 from offerkit.spec import FUNCTION_PREDICTIONS, PREDICTION_COLUMNS, REGISTRATION_FIELDS
 from offerkit.streaming import offers as S

@@ -50,6 +50,7 @@ CASES = [
     ("evaluate_function_auc", offers.evaluate_function_auc, offers_sql.EVALUATE_FUNCTION_AUC),
     ("sink_offer_batches", streams.sink_offer_batches, offers_sql.SINK_OFFER_BATCHES),
     ("lookup_coverage_by_channel", offers.lookup_coverage_by_channel, offers_sql.LOOKUP_COVERAGE_BY_CHANNEL),
+    ("store_key_audit", offers.store_key_audit, offers_sql.STORE_KEY_AUDIT),
 ]
 
 

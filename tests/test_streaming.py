@@ -14,7 +14,7 @@ from offerkit.plans.offers import score_valid
 from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.store import OfferStore, store_offers
 from offerkit.sinks.versioned import VersionedTable
-from offerkit.spec import DEFAULT_SPEC, PREDICTION_COLUMNS, TreeSettings
+from offerkit.spec import DEFAULT_SPEC, TreeSettings
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
 

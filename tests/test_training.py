@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from offerkit.operators import training as T
 from offerkit.operators.features import SCALED, encoding_stages, fit_encoder, index_categories
