@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.operators.features import SCALED, encoding_stages
+from offerkit.session import ensure_rdd_checkpoint_dir
 from offerkit.operators.training import fill_unknown_categories, fill_values, impute_means, keyed_split, label_expressions, numeric_means
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
@@ -41,6 +42,7 @@ def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
         lossType="squared",
         maxBins=t.max_bins,
         seed=t.seed,
+        checkpointInterval=10,
     )
 
 
@@ -58,6 +60,7 @@ def classifier(label: str, t: TreeSettings) -> GBTClassifier:
         lossType="logistic",
         maxBins=t.max_bins,
         seed=t.seed,
+        checkpointInterval=10,
     )
     # Each head needs its own raw and probability columns to share one pipeline.
     head.setRawPredictionCol(f"raw_{label}")
@@ -86,7 +89,13 @@ class PreparedTraining:
 
 
 def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> PipelineModel:
-    """Fit encoder and eight heads on the (filled, labelled) training rows."""
+    """Fit encoder and eight heads on the (filled, labelled) training rows.
+
+    Each boosting run checkpoints its running predictions every 10 trees
+    (when the session names a checkpoint folder), so a lost executor late in
+    a fit recomputes from the last checkpoint rather than from the first tree.
+    """
+    ensure_rdd_checkpoint_dir(train.sparkSession)
     encoder = Pipeline(stages=encoding_stages(spec)).fit(train)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
     rows = train.count()

@@ -51,3 +51,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the work folder for one run of one job."""
     return os.path.join(work_dir(spark), purpose, uuid.uuid4().hex)
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD checkpoints (used by iterative MLlib fits to cut lineage) at the
+    shared work folder when the session names one; otherwise leave them off."""
+    if spark.sparkContext.getCheckpointDir() is not None:
+        return
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        spark.sparkContext.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
