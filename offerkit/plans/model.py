@@ -120,8 +120,41 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, parallelism: int = 8) -> PipelineModel:
+    """Load a saved model, reading its stages concurrently.
+
+    Each stage of a saved pipeline lives in its own folder with its own
+    metadata; the eight tree ensembles dominate loading, and reading them
+    one after another leaves the cluster idle between small jobs. Anything
+    unexpected in the layout falls back to ``PipelineModel.load``.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    try:
+        meta = _read_metadata(spark, path)
+        uids = meta["paramMap"]["stageUids"]
+        width = len(str(len(uids)))
+        dirs = [f"{path.rstrip('/')}/stages/{str(i).zfill(width)}_{uid}" for i, uid in enumerate(uids)]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(dirs)))) as pool:
+            stages = list(pool.map(lambda d: _load_stage(spark, d), dirs))
+        return PipelineModel(stages=stages)
+    except Exception:
+        return PipelineModel.load(path)
+
+
+def _read_metadata(spark, path: str) -> dict:
+    import json
+
+    return json.loads(spark.sparkContext.textFile(f"{path.rstrip('/')}/metadata").first())
+
+
+def _load_stage(spark, stage_dir: str):
+    import importlib
+
+    cls = _read_metadata(spark, stage_dir)["class"].replace("org.apache.spark", "pyspark", 1)
+    module, name = cls.rsplit(".", 1)
+    return getattr(importlib.import_module(module), name).load(stage_dir)
 
 
 def score(model: PipelineModel, df: DataFrame, upto: int | None = None) -> DataFrame:
