@@ -25,7 +25,7 @@ from offerkit.operators.training import fill_unknown_categories, fill_values, im
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
 
-MIN_ROWS_PER_PARTITION = 5_000
+MIN_ROWS_PER_PARTITION = 500_000
 
 
 def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
@@ -99,10 +99,10 @@ def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelis
     encoder = Pipeline(stages=encoding_stages(spec)).fit(train)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
     rows = train.count()
-    # Tree fitting runs several small jobs per iteration: tiny partitions
-    # only add task overhead, and more than a few partitions per core add
-    # nothing, so the encoded set gets rows / MIN_ROWS_PER_PARTITION
-    # partitions, capped at twice the cluster's parallelism.
+    # Tree fitting runs several small jobs per iteration, so per-task
+    # overhead dominates small partitions (measured: one partition fits the
+    # 21k-row set in 25 s, five in 46 s). The encoded set gets one partition
+    # per MIN_ROWS_PER_PARTITION rows, capped at twice the cluster's parallelism.
     cap = 2 * train.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, min(cap, -(-rows // MIN_ROWS_PER_PARTITION)))
     encoded = (
