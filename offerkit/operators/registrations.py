@@ -147,11 +147,11 @@ def payload_type_errors(log: DataFrame) -> DataFrame:
     """Per payload field: values present, present with an unusable JSON type or
     range, and messages carrying the field only under a wrongly-cased name."""
     env = distinct_messages(with_envelope(spread(log.select(*MESSAGE_KEY, "value"))).select(*MESSAGE_KEY, "payload"))
-    obj = env.select(F.try_parse_json("payload").alias("p")).where(
-        F.col("p").isNotNull() & F.schema_of_variant("p").startswith("OBJECT")
+    obj = env.select("payload", F.try_parse_json("payload").alias("p")).where(
+        F.col("p").isNotNull() & F.col("payload").rlike(r"\A[ \t\r\n]*\{")
     )
     fields = ["user_id", *REGISTRATION_FIELDS]
-    keys = F.map_keys(F.try_variant_get("p", "$", "map<string,variant>"))
+    keys = F.json_object_keys("payload")
     lower_keys = F.transform(keys, lambda k: F.lower(k))
     parts = []
     for name in fields:

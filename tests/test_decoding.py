@@ -162,3 +162,9 @@ def test_published_messages_decode_to_their_fields(spark):
         assert b["user_id_text"] == str(u["user_id"])
         for c in ("ip_country", "platform_store", "smartphone_brand", "child_age", "is_organic"):
             assert b[c] == u[c]
+
+
+def test_one_exchange_when_input_is_under_split(spark, log):
+    """A single-split export is spread by message key once; de-duplication reuses it."""
+    plan = messages.validate_registrations(log.coalesce(1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
