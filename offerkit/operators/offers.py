@@ -288,3 +288,19 @@ def store_key_audit(store: DataFrame) -> DataFrame:
         digit_key(key), F.when(parsed_id.isNull(), F.lit("unparsable")).otherwise(value_format(F.col("value")))
     )
     return store.groupBy(klass.alias("key_class"), fmt.alias("value_format")).agg(F.count(F.lit(1)).alias("entries"))
+
+
+def preview(df: DataFrame, n: int = 1, order_by=None) -> DataFrame:
+    """The first ``n`` rows; in ``order_by`` order when given (a stable answer),
+    else any ``n`` rows. Runs as a per-partition top-n and a small final merge."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)
+
+
+def stamp_ingest_time(df: DataFrame, at=None) -> DataFrame:
+    """Add the write time in whole seconds: ``_inserted_datetime`` (timestamp, as
+    the history stores it) and ``inserted_datetime`` (epoch seconds, as the
+    current-offer store stores it). ``at`` fixes the time (e.g. for replays)."""
+    ts = F.date_trunc("second", F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+    return df.withColumns({"_inserted_datetime": ts, "inserted_datetime": F.unix_seconds(ts)})

@@ -183,3 +183,14 @@ def approx_quantiles(df: DataFrame, columns=NUMERIC_COLUMNS, probabilities=(0.1,
         for i, p in enumerate(probabilities)
     ]
     return agg.select(F.inline(F.array(*parts)))
+
+
+def split_train_test(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = None):
+    """(train, test): by a seeded hash of ``key`` when given (stable under any
+    partitioning), else by Spark's seeded ``randomSplit``."""
+    share = weights[0] / sum(weights)
+    if key is not None:
+        side = keyed_split(F.col(key), seed, share)
+        return df.where(side == "train"), df.where(side == "test")
+    train, test = df.randomSplit(list(weights), seed)
+    return train, test

@@ -120,3 +120,12 @@ def test_store_values_both_forms(spark):
     assert set(rows) == {"5", "6"}
     assert rows["5"]["format"] == "legacy" and rows["5"]["predicted_cost"] == 1.25 and rows["5"]["inserted_datetime"] == 1700000000
     assert rows["6"]["format"] == "json" and rows["6"]["user_id"] == 6
+
+
+def test_preview_and_stamp(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
+    assert [r["k"] for r in O.preview(df, 2, ["k"]).collect()] == [1, 2]
+    assert O.preview(df, 5).count() == 3
+    at = dt.datetime(2026, 4, 1, 0, 0, 0, 750000)
+    row = O.stamp_ingest_time(df, at).first()
+    assert row["_inserted_datetime"] == dt.datetime(2026, 4, 1) and row["inserted_datetime"] == 1775001600
