@@ -32,16 +32,21 @@ def _scored_stream(spark: SparkSession, data_dir: str, max_files: int | None = N
     return read_files(spark, data_dir, schema, max_files, "scored_batches.parquet")
 
 
-def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the sign-up stream from its earliest offset into the history and the
-    current-offer store; returns the scored messages, one per distinct valid message."""
+    current-offer store; returns the scored messages, one per distinct valid message.
+
+    ``max_files_per_trigger`` optionally caps each micro-batch (the file-source
+    counterpart of Kafka's ``maxOffsetsPerTrigger``)."""
     root = run_dir or fresh_dir(spark, "offer_stream")
     model = offer_model(spark, data_dir)
     history = OfferHistory(spark, os.path.join(root, "offer_history"))
     history.create()
     store = OfferStore(spark, os.path.join(root, "offer_store"))
     scored_path = os.path.join(root, "scored_messages")
-    q = S.run_offer_stream(_topic(spark, data_dir), model, S.offer_sinks(history, store, scored_path),
+    q = S.run_offer_stream(_topic(spark, data_dir, max_files_per_trigger), model,
+                           S.offer_sinks(history, store, scored_path),
                            os.path.join(root, "checkpoint"))
     S.await_all(q)
     return read_scored(spark, scored_path)
