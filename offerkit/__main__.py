@@ -48,7 +48,7 @@ def main(argv=None) -> None:
         model = load_model(args.model)
         drops = Observation("drops")
         log = spark.read.parquet(args.log)
-        score_valid(model, validate_registrations(log, drops)).write.mode("overwrite").parquet(args.output)
+        score_valid(model, validate_registrations(log, drops)).write.parquet(args.output)
         print(f"messages: {drops.get['messages']}, dropped: {drops.get['dropped']}")
     else:
         from offerkit.streaming.offers import serve_offers

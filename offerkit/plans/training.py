@@ -135,14 +135,16 @@ def train_offer_model_job(spark: SparkSession, input_path: str, model_path: str,
     """Read the training table, profile it, split it by id, fill it from the train
     split, fit the eight heads, evaluate them on the test split and save the model."""
     users = read_training_table(spark, input_path)
-    nulls = T.profile_nulls(users)
-    summary = T.profile_summary(users)
-    # The profile is kept beside the model: it describes the data it was fitted on.
-    nulls.write.mode("overwrite").parquet(model_path.rstrip("/") + "_profile/nulls")
-    summary.write.mode("overwrite").parquet(model_path.rstrip("/") + "_profile/summary")
+    nulls = T.profile_nulls(users).persist()
+    summary = T.profile_summary(users).persist()
+    nulls.count(), summary.count()
     prepared = PreparedTraining(users, spec)
     model = fit_offer_model(prepared.train, spec)
     save_model(model, model_path)
+    # The profile of the data the model was fitted on is kept inside the
+    # model folder (ignored when loading), so replacing the model replaces it.
+    nulls.write.parquet(f"{model_path.rstrip('/')}/profile/nulls")
+    summary.write.parquet(f"{model_path.rstrip('/')}/profile/summary")
     metrics = evaluate(model, prepared.test, spec)
     return TrainingResult(model, prepared, metrics, nulls, summary)
 
