@@ -168,3 +168,83 @@ def test_one_exchange_when_input_is_under_split(spark, log):
     """A single-split export is spread by message key once; de-duplication reuses it."""
     plan = messages.validate_registrations(log.coalesce(1))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _python_user_id(text):
+    """Brute-force statement of the id rule: ASCII digits only, value <= 2^31 - 1."""
+    if text is None or text == "" or any(ch not in "0123456789" for ch in text):
+        return None
+    value = int(text)
+    return value if value <= 2147483647 else None
+
+
+def _python_user_key(text):
+    if text is None:
+        return None
+    stripped = text.strip(" \t\n\x0b\f\r")
+    if not 1 <= len(stripped) <= 10 or any(ch not in "0123456789" for ch in stripped):
+        return None
+    value = int(stripped)
+    return value if value <= 2147483647 else None
+
+
+def test_id_rules_match_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789") + ["0", "0", "-", "+", " ", ".", "e", "a", "\t", "٣", "\n"])
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=14)), min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [tuple(r) for r in df.select(coerce_user_id(F.col("t")), clean_user_key(F.col("t"))).collect()]
+        assert got == [(_python_user_id(v), _python_user_key(v)) for v in values]
+
+    check()
+
+
+def _python_fields(payload):
+    """Brute-force statement of payload decoding for one payload object."""
+    out = {}
+    for name in ("user_id", "ip_country", "device_country", "device_language", "platform", "platform_store",
+                 "smartphone_brand", "child_smartphone_brand"):
+        v = payload.get(name)
+        out[name] = None if v is None else (v if isinstance(v, str) else json.dumps(v))
+    for name in ("is_organic", "child_age"):
+        v = payload.get(name)
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+        out[name] = v if ok else None
+    return out
+
+
+def test_payload_decoding_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(
+        st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.sampled_from([7.5, -1.25, 0.5]),
+        st.text(st.sampled_from(list("abZ 7ñ\"\\")), max_size=6),
+    )
+    names = ["user_id", "ip_country", "platform", "is_organic", "child_age", "Child_age", "extra"]
+    payloads = st.lists(st.dictionaries(st.sampled_from(names), value, max_size=7), min_size=20, max_size=60)
+
+    @settings(max_examples=4, deadline=None)
+    @given(payloads, st.booleans())
+    def check(items, as_string):
+        rows = []
+        for i, p in enumerate(items):
+            body = json.dumps(p) if as_string else p
+            text = json.dumps({"schema": {"type": "string", "optional": False}, "payload": body})
+            rows.append((bytearray(b"k"), bytearray(text.encode()), "t", 0, i, T0, 0))
+        log = spark.createDataFrame(rows, TOPIC_SCHEMA)
+        got = {r["offset"]: r for r in messages.decode_registration_payloads(log).collect()}
+        for i, p in enumerate(items):
+            want = _python_fields(p)
+            row = got[i]
+            assert row["user_id_text"] == want["user_id"]
+            for name in ("ip_country", "platform", "is_organic", "child_age"):
+                assert row[name] == want[name], (p, name)
+
+    check()
