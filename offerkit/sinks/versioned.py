@@ -22,7 +22,8 @@ class VersionedTable:
         self.root = root
         self.schema = schema
 
-    def versions(self) -> list[int]:
+    def versions(self, committed: bool = True) -> list[int]:
+        """Committed version numbers (or all version folders), oldest first."""
         jvm = self.spark._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -31,7 +32,7 @@ class VersionedTable:
         out = []
         for st in fs.listStatus(root):
             m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -43,8 +44,8 @@ class VersionedTable:
 
     def merge(self, updates: DataFrame, keys: list[str]) -> None:
         """Write a new version: current rows whose key is not updated, plus the updates."""
-        vs = self.versions()
-        v = (vs[-1] + 1) if vs else 1
+        taken = self.versions(committed=False)
+        v = (taken[-1] + 1) if taken else 1
         current = self.read()
         kept = current.join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*self.schema.fieldNames()))

@@ -129,3 +129,14 @@ def test_preview_and_stamp(spark):
     at = dt.datetime(2026, 4, 1, 0, 0, 0, 750000)
     row = O.stamp_ingest_time(df, at).first()
     assert row["_inserted_datetime"] == dt.datetime(2026, 4, 1) and row["inserted_datetime"] == 1775001600
+
+
+def test_store_skips_a_version_left_by_a_failed_write(spark):
+    root = tempfile.mkdtemp(prefix="store-test-")
+    store = OfferStore(spark, os.path.join(root, "s"))
+    store.seed(spark.createDataFrame([("1", '{"user_id": 1}')], "key string, value string"))
+    # A folder without _SUCCESS, as a failed write leaves it (made up for the test).
+    os.makedirs(store.version_path(2))
+    v = store.upsert(scored_rows(spark, [(1, 1, 0, 1, 0, 5.0, 0.0, 0.0)]))
+    assert v == 3 and store.current_version() == 3
+    assert store_offers(store.read()).first()["predicted_cost"] == 5.0
