@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -302,5 +304,7 @@ def stamp_ingest_time(df: DataFrame, at=None) -> DataFrame:
     """Add the write time in whole seconds: ``_inserted_datetime`` (timestamp, as
     the history stores it) and ``inserted_datetime`` (epoch seconds, as the
     current-offer store stores it). ``at`` fixes the time (e.g. for replays)."""
-    ts = F.date_trunc("second", F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+    if at is None:
+        at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    ts = F.date_trunc("second", F.lit(at).cast("timestamp"))
     return df.withColumns({"_inserted_datetime": ts, "inserted_datetime": F.unix_seconds(ts)})

@@ -14,7 +14,7 @@ from offerkit.operators.messages import validate_registrations, valid_registrati
 from offerkit.operators.registrations import latest_registration_per_user
 from offerkit.plans.training import offer_model
 from offerkit.session import fresh_dir
-from offerkit.sinks.history import OfferHistory
+from offerkit.sinks.history import OfferHistory, insert_time
 from offerkit.sinks.store import OfferStore, replace_offers, store_offers
 from offerkit.sources.tables import read_table
 from offerkit.spec import PREDICTION_COLUMNS
@@ -198,7 +198,7 @@ def rescore_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = OfferStore(spark, fresh_dir(spark, "offer_store"))
     store.seed(_t(spark, data_dir, "offer_store"))
     entries = O.store_entries_from_offers(
-        scored.withColumn("inserted_datetime", F.unix_seconds(F.date_trunc("second", F.current_timestamp())))
+        scored.withColumn("inserted_datetime", F.unix_seconds(insert_time()))
     )
     store.write_version(replace_offers(store.read(), entries))
     return scored
