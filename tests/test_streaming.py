@@ -115,3 +115,20 @@ def test_failing_sink_does_not_block_the_other(spark):
     assert calls[-1] == ("ok", 8)
     S.fan_out([("ok", ok)])(spark.range(0), 9)  # empty batches write nothing
     assert calls[-1] == ("ok", 8)
+
+
+def test_hourly_counts_equal_batch_across_restart(spark, parts):
+    from offerkit.operators.registrations import signups_per_hour
+
+    log, paths = parts
+    src = stage_files(paths, 1)
+    root = tempfile.mkdtemp(prefix="stream-run-")
+    table = VersionedTable(spark, os.path.join(root, "t"), S.HOURLY_SCHEMA)
+    ckpt = os.path.join(root, "ckpt")
+    S.await_all(S.hourly_signups_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
+    add_files(src, paths, 1)
+    S.await_all(S.hourly_signups_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
+    got = S.hourly_from_state(table)
+    expected = signups_per_hour(validate_registrations(log))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
