@@ -262,7 +262,8 @@ FROM x GROUP BY field
 """
 
 SIGNUPS_PER_HOUR = DECODED + """
-SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS registrations, count(DISTINCT user_id) AS users
+SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS window_start, count(*) AS registrations,
+       count(DISTINCT user_id) AS users
 FROM valid GROUP BY 1
 """
 
