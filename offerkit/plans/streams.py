@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.plans.training import offer_model
-from offerkit.session import fresh_dir
+from offerkit.session import fresh_dir, path_exists
 from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.store import OfferStore
 from offerkit.sinks.versioned import VersionedTable
@@ -53,8 +53,6 @@ def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
-    from offerkit.sinks.history import path_exists
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], S.SCORED_SCHEMA).select("msg_partition", "msg_offset", "user_id", *PREDICTION_COLUMNS)
     return spark.read.parquet(path).select("msg_partition", "msg_offset", "user_id", *PREDICTION_COLUMNS)

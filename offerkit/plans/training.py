@@ -16,7 +16,7 @@ from offerkit.operators.features import SCALED, fit_encoder, index_categories as
 from offerkit.operators.messages import valid_registrations_fast
 from offerkit.operators.offers import balanced_accuracy
 from offerkit.plans.model import PreparedTraining, fit_offer_model, load_model, save_model
-from offerkit.session import work_dir
+from offerkit.session import path_exists, work_dir
 from offerkit.sources.csv import read_training_table
 from offerkit.sources.tables import read_table, table_path
 from offerkit.spec import DEFAULT_SPEC, FUNCTION_LABELS, PREDICTION_COLUMNS, OfferSpec
@@ -167,19 +167,13 @@ def offer_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
-        if not _exists(spark, os.path.join(path, "metadata")):
+        if not path_exists(spark, os.path.join(path, "metadata")):
             train_offer_model_job(spark, table_path(data_dir, "user_experience"), path)
         model = load_model(path)
         _MODELS[key] = model
         return model
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def train_offer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the eight heads on past users, save the model and return hold-out metrics."""
     path = model_path_for(spark, data_dir)
