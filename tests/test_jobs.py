@@ -137,3 +137,33 @@ def test_event_time_watermark_drops_late_rows(spark):
     assert got[base] == 2
     assert got[base + 5 * h] == 1
     assert got[base + 6 * h] == 2
+
+
+def test_sink_stream_equals_batch_sinks(spark, small_dir):
+    """Streaming the scored batches in several micro-batches leaves the same history
+    and store as the batch append and upsert."""
+    from pyspark.sql import Window
+
+    from offerkit.sinks.history import OfferHistory
+    from offerkit.sinks.store import OfferStore, store_offers
+
+    scored = _read(spark, small_dir, "scored_batches")
+    src = tempfile.mkdtemp(prefix="sink-src-")
+    part = F.ntile(3).over(Window.orderBy("batch_id"))
+    cut = scored.withColumn("__f", part)
+    for i in (1, 2, 3):
+        cut.where(F.col("__f") == i).drop("__f").coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
+    root = tempfile.mkdtemp(prefix="sink-run-")
+    history = OfferHistory(spark, os.path.join(root, "h"))
+    history.create(_read(spark, small_dir, "offer_history"))
+    store = OfferStore(spark, os.path.join(root, "s"))
+    store.seed(_read(spark, small_dir, "offer_store"))
+    S.await_all(S.run_sink_stream(read_files(spark, src + "/*", scored.schema, 1), S.scored_batch_sinks(history, store),
+                                  os.path.join(root, "c")))
+    batch_history = offers.append_offer_history(spark, small_dir).drop("_inserted_datetime")
+    assert history.read().drop("_inserted_datetime").exceptAll(batch_history).count() == 0
+    assert history.read().count() == batch_history.count()
+    streamed = store_offers(store.read()).drop("inserted_datetime")
+    batch_store = offers.upsert_current_offers(spark, small_dir).drop("inserted_datetime")
+    assert streamed.count() == batch_store.count()
+    assert streamed.exceptAll(batch_store.select(*streamed.columns)).count() == 0
