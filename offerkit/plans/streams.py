@@ -7,6 +7,7 @@ returns the final state of its sink.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
 from offerkit.spec import PREDICTION_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def _topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return read_files(spark, data_dir, TOPIC_SCHEMA, max_files, "registration_log.parquet")
@@ -49,6 +52,7 @@ def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str |
                            S.offer_sinks(history, store, scored_path),
                            os.path.join(root, "checkpoint"))
     S.await_all(q)
+    log.info("offer stream: %s", S.observed_totals(q))
     return read_scored(spark, scored_path)
 
 

@@ -67,7 +67,10 @@ def test_score_stream_equals_batch_across_restart(spark, parts, model):
     scored_path = os.path.join(root, "scored")
     ckpt = os.path.join(root, "ckpt")
     sinks = S.offer_sinks(history, store, scored_path)
-    S.await_all(S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt))
+    first = S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt)
+    S.await_all(first)
+    seen = S.observed_totals(first)
+    assert seen["rows"] > 0 and 0 < seen["dropped_rows"] < seen["rows"]
     add_files(src, paths, 2)
     S.await_all(S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt))
     S.await_all(S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt))  # nothing new
