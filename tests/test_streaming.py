@@ -135,3 +135,21 @@ def test_hourly_counts_equal_batch_across_restart(spark, parts):
     expected = signups_per_hour(validate_registrations(log))
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_bounded_dedupe_state_option(spark, parts, model):
+    log, paths = parts
+    src = stage_files(paths, 3)
+    root = tempfile.mkdtemp(prefix="stream-run-")
+    history = OfferHistory(spark, os.path.join(root, "history"))
+    history.create()
+    store = OfferStore(spark, os.path.join(root, "store"))
+    scored_path = os.path.join(root, "scored")
+    q = S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, S.offer_sinks(history, store, scored_path),
+                           os.path.join(root, "ckpt"), dedupe_watermark="3650 days")
+    S.await_all(q)
+    streamed = spark.read.parquet(scored_path)
+    batch = score_valid(model, validate_registrations(log))
+    # With a watermark wider than the export, the bounded state loses nothing.
+    assert streamed.count() == batch.count()
+    assert streamed.select("msg_partition", "msg_offset").distinct().count() == streamed.count()
