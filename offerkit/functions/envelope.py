@@ -78,7 +78,13 @@ def _is_json_object(text: Column, corrupt: Column) -> Column:
 
 def with_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``text``, ``schema_type``, ``schema_optional``, ``payload`` and
-    ``envelope_state`` ('malformed', 'no_payload' or 'ok') to a message table."""
+    ``envelope_state`` to a message table.
+
+    ``envelope_state`` is 'malformed' when the value is null, empty or not a
+    JSON object (all three envelope columns are then null), else 'ok'.
+    ``payload`` is the JSON text of an object payload or the unescaped text of
+    a string payload; other payload types give null.
+    """
     text = F.col(value_col).cast("string")
     parsed = df.select("*", text.alias("text")).select(
         "*", F.inline(F.array(F.from_json(F.col("text"), ENVELOPE_SCHEMA, _JSON_OPTIONS)))
