@@ -153,3 +153,24 @@ def test_bounded_dedupe_state_option(spark, parts, model):
     # With a watermark wider than the export, the bounded state loses nothing.
     assert streamed.count() == batch.count()
     assert streamed.select("msg_partition", "msg_offset").distinct().count() == streamed.count()
+
+
+def test_description_stream_once_per_message_across_restart(spark, small_dir):
+    from offerkit.functions import text
+
+    scored = spark.read.parquet(os.path.join(small_dir, "scored_batches.parquet"))
+    catalog = spark.read.parquet(os.path.join(small_dir, "feature_catalog.parquet"))
+    src = tempfile.mkdtemp(prefix="describe-src-")
+    halves = scored.randomSplit([0.5, 0.5], seed=11)
+    halves[0].coalesce(1).write.parquet(os.path.join(src, "a"))
+    root = tempfile.mkdtemp(prefix="describe-run-")
+    path, ckpt = os.path.join(root, "t"), os.path.join(root, "c")
+    S.await_all(S.describe_stream(read_files(spark, src + "/*", scored.schema, 1), catalog, path, ckpt))
+    # the second part repeats some rows of the first, as a redelivered batch would
+    halves[1].union(halves[0].limit(10)).coalesce(1).write.parquet(os.path.join(src, "b"))
+    S.await_all(S.describe_stream(read_files(spark, src + "/*", scored.schema, 1), catalog, path, ckpt))
+    got = spark.read.parquet(path)
+    expected = text.describe_offers(scored.dropDuplicates(["msg_partition", "msg_offset"]), catalog, ["en"],
+                                    keep=["msg_partition", "msg_offset"])
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
