@@ -167,3 +167,17 @@ def test_sink_stream_equals_batch_sinks(spark, small_dir):
     batch_store = offers.upsert_current_offers(spark, small_dir).drop("inserted_datetime")
     assert streamed.count() == batch_store.count()
     assert streamed.exceptAll(batch_store.select(*streamed.columns)).count() == 0
+
+
+def test_command_line_train_and_score(spark, small_dir, capsys):
+    from offerkit.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    model, out = os.path.join(root, "model"), os.path.join(root, "offers")
+    main(["train", "--input", os.path.join(small_dir, "user_experience.parquet"), "--model", model])
+    main(["score", "--log", os.path.join(small_dir, "registration_log.parquet"), "--model", model, "--output", out])
+    printed = capsys.readouterr().out
+    assert "dropped:" in printed and "rmse" in printed
+    valid = validate_registrations(_read(spark, small_dir, "registration_log"))
+    assert spark.read.parquet(out).count() == valid.count()
+    assert os.path.isdir(os.path.join(model, "profile", "summary"))
