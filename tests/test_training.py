@@ -105,3 +105,15 @@ def test_quantiles_skip_nan(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 101)] + [(float("nan"),), (None,)], "x double")
     rows = {r["p"]: r["value"] for r in T.approx_quantiles(df, ["x"], (0.5, 0.99)).collect()}
     assert abs(rows[0.5] - 50) <= 1 and abs(rows[0.99] - 99) <= 1
+
+
+def test_generic_split_helper(spark):
+    df = spark.range(1, 5001).withColumnRenamed("id", "user_id")
+    train, test = T.split_train_test(df, (0.8, 0.2), 42, key="user_id")
+    assert train.count() + test.count() == 5000
+    assert train.join(test, "user_id").count() == 0
+    keyed = {r["user_id"] for r in T.split_train_test_keyed(df).where("split = 'train'").collect()}
+    assert {r["user_id"] for r in train.collect()} == keyed
+    r_train, r_test = T.split_train_test(df, (0.8, 0.2), 42)
+    assert r_train.count() + r_test.count() == 5000
+    assert abs(r_train.count() / 5000 - 0.8) < 4 * math.sqrt(0.16 / 5000)
