@@ -140,3 +140,14 @@ def test_store_skips_a_version_left_by_a_failed_write(spark):
     v = store.upsert(scored_rows(spark, [(1, 1, 0, 1, 0, 5.0, 0.0, 0.0)]))
     assert v == 3 and store.current_version() == 3
     assert store_offers(store.read()).first()["predicted_cost"] == 5.0
+
+
+def test_store_merge_scans_without_shuffling_the_store(spark):
+    from offerkit.sinks.store import STORE_SCHEMA, merge_offers
+
+    store = spark.createDataFrame([(str(i), "{}", None, None, None) for i in range(50)], STORE_SCHEMA)
+    batch = scored_rows(spark, [(1, 3, 0, 1, 0, 1.0, 1.0, 0.0), (1, 99, 0, 2, 0, 2.0, 0.0, 0.0)])
+    merged = merge_offers(store, batch)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r["key"] for r in merged.collect()} == {str(i) for i in range(50)} | {"99"}
