@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_local_work_dirs: dict[str, str] = {}
 
 
 def local_session(cores: int = 8, app: str = "offerkit", shuffle_partitions: int | None = None) -> SparkSession:
@@ -31,18 +33,20 @@ def local_session(cores: int = 8, app: str = "offerkit", shuffle_partitions: int
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and written tables.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and the session is
-    local, a fresh folder under the system temp directory is made and set; on
-    a cluster the setting is required, because a machine-local folder would
-    not be visible to executors.
+    Read from ``spark.checkpoint.dir``. When that is unset and the session is
+    local, one fresh folder under the system temp directory serves the whole
+    application; on a cluster the setting is required, because a machine-local
+    folder would not be visible to executors.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        context = spark.sparkContext
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        conf = tempfile.mkdtemp(prefix="offerkit-")
-        spark.conf.set("spark.checkpoint.dir", conf)
+        app = context.applicationId
+        if app not in _local_work_dirs:
+            _local_work_dirs[app] = tempfile.mkdtemp(prefix="offerkit-")
+        conf = _local_work_dirs[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
     return conf
@@ -63,6 +67,17 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
 
 
+def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table in the work folder and read it back.
+
+    Cuts lineage with files every executor can reach, so a lost executor costs
+    no more than its running tasks and costly steps run once.
+    """
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names (local, HDFS, object store)."""
     jvm = spark._jvm
