@@ -131,3 +131,13 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3,
     return prints.join(placed, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("root").alias("component_id")
     )
+
+
+def one_per_group(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is the smallest of its near-duplicate group.
+
+    Kept rows and their columns stay as they are; rows without a ``doc_id`` are kept.
+    """
+    groups = near_duplicates(spark, documents, shingle, distance)
+    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
