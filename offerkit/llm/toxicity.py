@@ -101,26 +101,49 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text or "") @ self.curve, -30, 30))))
 
 
+def telling_stems(texts: list[str], toxic: list[int], least_documents: int) -> tuple[dict[str, float], list[list[str]]]:
+    """Weights of the stems that toxic texts hold more often than clean ones, and those stems in each toxic text.
+
+    A stem's weight is the lower end of its log odds ratio. Stems are counted one
+    length at a time over numbered words, which keeps memory near that of the texts.
+    """
+    numbers: dict[str, int] = {}
+    held = [np.array([numbers.setdefault(w, len(numbers)) for w in set(TOKENS.findall(t.lower()))], dtype=np.int64) for t in texts]
+    text = np.repeat(np.arange(len(texts)), [len(h) for h in held])
+    word = np.concatenate(held) if held else np.zeros(0, dtype=np.int64)
+    label = np.array(toxic, dtype=np.int64)
+    yes, no = label.sum() + 1, len(label) - label.sum() + 1
+    weights: dict[str, float] = {}
+    found: list[list[str]] = [[] for _ in texts]
+    for n in (*STEM_LENGTHS, None):
+        names: dict[str, int] = {}
+        stem = np.array([-1 if n and len(w) <= n else names.setdefault(w[:n] if n else w + "$", len(names)) for w in numbers], dtype=np.int64)
+        known = stem[word] >= 0
+        pairs = np.unique(text[known] * max(len(names), 1) + stem[word][known])
+        where, which = pairs // max(len(names), 1), pairs % max(len(names), 1)
+        inside = np.bincount(which, weights=label[where], minlength=len(names))
+        outside = np.bincount(which, minlength=len(names)) - inside
+        a, b = inside + 0.5, outside + 0.5
+        weight = np.log(a / yes) - np.log(b / no) - 1.5 * np.sqrt(1 / a + 1 / b)
+        telling = (inside >= least_documents) & (weight > 0.5)
+        by_number = {i: s for s, i in names.items() if telling[i]}
+        weights.update((s, float(weight[i])) for i, s in by_number.items())
+        for at in np.flatnonzero(telling[which] & (label[where] == 1)):
+            found[where[at]].append(by_number[which[at]])
+    return weights, [f for f, toxic_text in zip(found, toxic) if toxic_text]
+
+
 def insult_stems(texts: list[str], toxic: list[int], least_documents: int = 4, depth: int = 4) -> dict[str, float]:
     """Weighted stems that set toxic documents apart from clean ones.
 
-    A stem's weight is the lower end of its log odds ratio. Stems are picked one by
-    one for the toxic documents that are not yet explained by ``depth`` others, so
-    words that merely come along in copies of a toxic document are left out. Of
-    stems that continue each other, only the first picked is kept.
+    Stems are picked one by one for the toxic documents that are not yet explained
+    by ``depth`` others, so words that merely come along in copies of a toxic
+    document are left out. Of stems that continue each other, only the first
+    picked is kept.
     """
-    found = [{s for w in set(TOKENS.findall(t.lower())) for s in stems(w)} for t in texts]
-    outside = Counter(s for f, label in zip(found, toxic) if not label for s in f)
-    open_texts = [(f, [depth]) for f, label in zip(found, toxic) if label]
-    inside = Counter(s for f, _ in open_texts for s in f)
-    yes, no = len(open_texts) + 1, len(texts) - len(open_texts) + 1
-
-    def weight(stem: str) -> float:
-        a, b = inside[stem] + 0.5, outside[stem] + 0.5
-        return math.log(a / yes) - math.log(b / no) - 1.5 * math.sqrt(1 / a + 1 / b)
-
-    weights = {s: w for s, n in inside.items() if n >= least_documents and (w := weight(s)) > 0.5}
-    left = Counter({s: inside[s] for s in weights})
+    weights, found = telling_stems(texts, toxic, least_documents)
+    left = Counter(s for f in found for s in f)
+    open_texts = [(set(f), [depth]) for f in found]
     picked: dict[str, float] = {}
     while left:
         best = max(left, key=lambda s: (left[s] * weights[s], len(s), s))
@@ -161,7 +184,7 @@ def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, may_learn: Column, most_toxic: int = 2000, most_clean: int = 4000
+    documents: DataFrame, labels: DataFrame, may_learn: Column, most_toxic: int = 1000, most_clean: int = 2000
 ) -> ToxicityModel:
     """Learn from labelled documents that ``may_learn`` allows (a condition on ``doc_id``).
 
