@@ -53,10 +53,11 @@ PAYLOAD_SCHEMA = T.StructType(
 
 PAYLOAD_SCHEMA_WITH_CORRUPT = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
 
-# ISO-8601 instant with Z or a numeric offset and an optional fraction.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# ISO-8601 instant with an optional fraction; it must end in Z or a numeric offset, colon or not.
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX][XX]"
+HAS_OFFSET = r"(Z|[+-]\d{2}:?\d{2})\z"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def _payload_is_json_string(text: Column) -> Column:
@@ -70,10 +71,14 @@ def _is_json_object(text: Column, corrupt: Column) -> Column:
     """True when ``text`` is a JSON object.
 
     ``from_json`` flags both syntax errors and field type errors as corrupt,
-    so only flagged rows pay for a second, strict parse.
+    so only flagged rows pay for a second, strict parse. It also reads no
+    further than the end of the first object; text that may go on after it is
+    read as the one element of an array.
     """
     looks_like_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return looks_like_object & (corrupt.isNull() | F.try_parse_json(text).isNotNull())
+    may_go_on = ~text.rlike(r"\}[ \t\r\n]*\z") | text.rlike(r"\}[ \t\r\n,]*\{")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return looks_like_object & (corrupt.isNull() | F.try_parse_json(text).isNotNull()) & (~may_go_on | alone)
 
 
 def with_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -127,7 +132,9 @@ def with_payload_fields(df: DataFrame) -> DataFrame:
         *keep,
         F.when(is_object, F.col("user_id")).alias("user_id_text"),
         *fields,
-        F.when(is_object, F.try_to_timestamp(F.col("timestamp"), F.lit(EVENT_TIME_FORMAT))).alias("event_time"),
+        F.when(
+            is_object & F.col("timestamp").rlike(HAS_OFFSET), F.try_to_timestamp(F.col("timestamp"), F.lit(EVENT_TIME_FORMAT))
+        ).alias("event_time"),
         F.when(is_object, F.col("timestamp")).alias("event_time_text"),
         state.alias("payload_state"),
     )

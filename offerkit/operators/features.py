@@ -44,7 +44,6 @@ def encoding_stages(spec: OfferSpec = DEFAULT_SPEC) -> list:
         inputCols=[f"{c}_index" for c in cats],
         outputCols=[f"{c}_vec" for c in cats],
         dropLast=True,
-        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in cats] + list(spec.integers), outputCol=FEATURES, handleInvalid="error"

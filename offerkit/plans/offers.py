@@ -85,10 +85,11 @@ def encode_offer_key_values(spark: SparkSession, data_dir: str, at: int = 177500
 
 def migrate_offer_store_values(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Stored offers of both forms as typed columns; the store is rewritten as JSON
-    (a new version under ``store_root``)."""
+    (a new version under ``store_root``). Values that cannot be read as an offer
+    stay in the store as they are; in the result their columns are null."""
     dump = _t(spark, data_dir, "offer_store")
     parsed = parse_store(dump)
-    rewritten = parsed.select(
+    rewritten = parsed.where(F.col("user_id").isNotNull()).select(
         "key",
         F.to_json(F.struct("user_id", *PREDICTION_COLUMNS, "inserted_datetime")).alias("value"),
     )

@@ -18,7 +18,7 @@ from offerkit.session import fresh_dir, path_exists
 from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.store import OfferStore
 from offerkit.sinks.versioned import VersionedTable
-from offerkit.sources.tables import read_table
+from offerkit.sources.tables import read_table, table_path
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
 from offerkit.spec import PREDICTION_COLUMNS
@@ -27,12 +27,12 @@ log = logging.getLogger(__name__)
 
 
 def _topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return read_files(spark, data_dir, TOPIC_SCHEMA, max_files, "registration_log.parquet")
+    return read_files(spark, table_path(data_dir, "registration_log"), TOPIC_SCHEMA, max_files)
 
 
 def _scored_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     schema = read_table(spark, data_dir, "scored_batches").schema
-    return read_files(spark, data_dir, schema, max_files, "scored_batches.parquet")
+    return read_files(spark, table_path(data_dir, "scored_batches"), schema, max_files)
 
 
 def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,

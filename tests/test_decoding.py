@@ -248,3 +248,23 @@ def test_payload_decoding_matches_brute_force(spark):
                 assert row[name] == want[name], (p, name)
 
     check()
+
+
+def test_only_whole_json_objects_are_envelopes(spark):
+    from offerkit.functions.envelope import with_envelope
+
+    good = ['{"payload": {"a": 1}}', ' {"payload": "}{"} ', '{"payload": {"a": [{"b": 1}, {"c": 2}]}}']
+    bad = ["{'payload': {'a': 1}}", '{"payload": {"a": 1}} junk', '{"payload": {}}{"payload": {}}', '{"payload": {}},{"payload": {}}']
+    rows = spark.createDataFrame([(t.encode(),) for t in good + bad], "value binary")
+    states = [r.envelope_state for r in with_envelope(rows).collect()]
+    assert states == ["ok"] * len(good) + ["malformed"] * len(bad)
+
+
+def test_event_time_offsets(spark):
+    from offerkit.functions.envelope import with_payload_fields
+    from pyspark.sql import functions as F
+
+    times = ["2026-03-01T10:00:00+0300", "2026-03-01T10:00:00.5+03:00", "2026-03-01T07:00:00Z", "2026-03-01T07:00:00"]
+    rows = spark.createDataFrame([("ok", '{"timestamp": "%s"}' % t) for t in times], "envelope_state string, payload string")
+    hours = [r[0] for r in with_payload_fields(rows).select(F.date_format("event_time", "HH:mm")).collect()]
+    assert hours == ["07:00", "07:00", "07:00", None]

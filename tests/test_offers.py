@@ -151,3 +151,28 @@ def test_store_merge_scans_without_shuffling_the_store(spark):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {r["key"] for r in merged.collect()} == {str(i) for i in range(50)} | {"99"}
+
+
+def test_history_keeps_both_parts_of_a_cut_batch(spark):
+    history = OfferHistory(spark, os.path.join(tempfile.mkdtemp(prefix="history-test-"), "h"))
+    history.create()
+    first = scored_rows(spark, [(7, 1, 0, 1, 0, 1.0, 1.0, 0.0), (7, 2, 0, 2, 0, 1.0, 1.0, 0.0)])
+    rest = scored_rows(spark, [(7, 3, 0, 3, 0, 1.0, 1.0, 0.0), (8, 4, 0, 4, 0, 1.0, 1.0, 0.0)])
+    for part in (first, rest, first, rest):
+        history.append_batches(part)
+    assert sorted((r.batch_id, r.user_id) for r in history.read().collect()) == [(7, 1), (7, 2), (7, 3), (8, 4)]
+
+
+def test_rewriting_the_store_keeps_values_it_cannot_read(spark):
+    from offerkit.plans.offers import migrate_offer_store_values
+    from offerkit.spec import PREDICTION_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="store-test-")
+    # Made up: an old literal value with missing numbers, and a broken one.
+    legacy = "{'user_id': 5, " + ", ".join(f"'{c}': {v}" for c, v in zip(PREDICTION_COLUMNS, ["nan", "None"] + ["1.0"] * 6)) + ", 'inserted_datetime': 9}"
+    rows = [("5", legacy), ("6", "{'user_id': broken"), ("lock:1", "x")]
+    spark.createDataFrame(rows, "key string, value string").write.parquet(os.path.join(root, "offer_store.parquet"))
+    parsed = {r.key: r for r in migrate_offer_store_values(spark, root, os.path.join(root, "new")).collect()}
+    assert parsed["5"].user_id == 5 and parsed["6"].user_id is None
+    stored = {r.key: r.value for r in OfferStore(spark, os.path.join(root, "new")).read().collect()}
+    assert stored["5"].startswith('{"user_id":5') and stored["6"] == "{'user_id': broken"

@@ -174,3 +174,16 @@ def test_description_stream_once_per_message_across_restart(spark, small_dir):
                                     keep=["msg_partition", "msg_offset"])
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_streams_read_files_and_folders_alike(spark, small_dir):
+    from offerkit.plans import streams
+
+    root = tempfile.mkdtemp(prefix="folder-tables-")
+    for name, parts in (("registration_log", 3), ("scored_batches", 4), ("feature_catalog", 1)):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        table.repartition(parts).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for job in (streams.land_registration_log, streams.signups_per_hour_stream, streams.describe_offers_stream):
+        one, several = job(spark, small_dir), job(spark, root)
+        assert one.count() > 0
+        assert one.exceptAll(several).count() == several.exceptAll(one).count() == 0

@@ -72,8 +72,8 @@ def test_unseen_and_empty_categories_encode_as_zero_block(spark):
     enc = fit_encoder(train, _spec())
     serve = spark.createDataFrame([("zz", 0, 1), ("c", 0, 1)], "platform string, is_organic int, child_age int")
     rows = enc.transform(serve).select(vector_to_array("features").alias("f")).collect()
-    assert rows[0]["f"][:4] == [0.0, 0.0, 0.0, 0.0]  # 4 seen categories, all-zero block
-    assert rows[1]["f"][:4] == [1.0, 0.0, 0.0, 0.0]
+    assert list(rows[0]["f"]) == [0.0, 0.0, 0.0, 0.0, 0.0, 1.0]  # 4 seen categories, all-zero block; two integers
+    assert list(rows[1]["f"]) == [1.0, 0.0, 0.0, 0.0, 0.0, 1.0]
 
 
 def test_scaling_without_centring(spark):
