@@ -81,7 +81,7 @@ def read_page(page: str) -> tuple[list[Box], list[tuple[int, bool, str]]]:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif tag not in VOID and not found[3].endswith("/"):
-            names = " ".join(next(v for v in n[1:] if v or v == n[3]) for n in NAMES.findall(found[3]))
+            names = " ".join(n[1] or n[2] or n[3] for n in NAMES.findall(found[3]))
             boilerplate = tag in BOILERPLATE_TAGS or bool(BOILERPLATE_NAMES.search(names))
             if tag in CONTAINERS or boilerplate:
                 above = boxes[stack[-1]]
