@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerkit.functions.ids import clean_user_key
@@ -149,7 +149,6 @@ def reconcile_store_with_history(store: DataFrame, history: DataFrame) -> DataFr
 
 def preview_offer_history(history: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows by user_id, insert time and predictions, ranked 1..n."""
-    from pyspark.sql import Window
 
     order = [F.col("user_id"), F.col("_inserted_datetime"), *[F.col(c) for c in PREDICTION_COLUMNS]]
     top = history.select(*HISTORY_COLUMNS).orderBy(*order).limit(n)
@@ -272,6 +271,58 @@ def lookup_coverage_by_channel(lookups: DataFrame, store: DataFrame) -> DataFram
     return out.withColumn("found_share", F.when(F.col("requests") > 0, F.col("found") / F.col("requests")))
 
 
+def lookup_latency_by_channel(lookups: DataFrame, history: DataFrame) -> DataFrame:
+    """Per lookup channel: requests, how many found an offer, and how old that offer was.
+
+    A request finds the offer its user had at request time. The latest earlier
+    offer is sought within each day and carried over from day to day, so a user
+    with very many offers and requests is dealt out by day.
+    """
+    asked = lookups.select(
+        clean_user_key(F.col("user_key")).alias("user_id"), F.col("requested_at").alias("at"), F.lit(None).cast("timestamp").alias("offered"), "channel"
+    )
+    offered = history.select("user_id", F.col("_inserted_datetime").alias("at")).distinct()
+    offered = offered.select("user_id", "at", F.col("at").alias("offered"), F.lit(None).cast("string").alias("channel"))
+    events = asked.where("user_id is not null").unionByName(offered).withColumn("day", F.to_date("at"))
+    same_day = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("user_id", "day").agg(F.max("offered").alias("last"))
+    carried = carried.select("user_id", "day", F.max("last").over(earlier_days).alias("carried"))
+    found = events.withColumn("own", F.max("offered").over(same_day)).where("channel is not null").join(carried, ["user_id", "day"])
+    age = (F.unix_micros("at") - F.unix_micros(F.coalesce("own", "carried"))) / 1e6
+    ages = found.groupBy("channel").agg(F.count(age).alias("found"), F.avg(age).alias("mean_age_seconds"), F.max(age).alias("max_age_seconds"))
+    requests = lookups.groupBy("channel").agg(F.count(F.lit(1)).alias("requests"))
+    n = F.coalesce("found", F.lit(0))
+    return requests.join(ages, "channel", "left").select(
+        "channel", "requests", n.alias("found"), (n / F.col("requests")).alias("found_share"), "mean_age_seconds", "max_age_seconds"
+    )
+
+
+def offer_history_retention(history: DataFrame, at: Column, days: int) -> DataFrame:
+    """Users whose current offer was written more than ``days`` days before ``at``, and its age in whole days."""
+    last = history.groupBy("user_id").agg(F.max("_inserted_datetime").alias("last_inserted"))
+    age = F.unix_micros(at) - F.unix_micros("last_inserted")
+    day = 86_400_000_000
+    return last.where(age > days * day).select("user_id", "last_inserted", F.floor(age / day).cast("int").alias("age_days"))
+
+
+def offer_timeline_per_user(history: DataFrame) -> DataFrame:
+    """The periods during which each user had one and the same offer, without gaps.
+
+    Of offers written at the same moment the greatest counts. An offer that comes
+    back after a different one starts a new period.
+    """
+    moments = history.groupBy("user_id", "_inserted_datetime").agg(F.max(F.struct(*PREDICTION_COLUMNS)).alias("offer"))
+    in_time = Window.partitionBy("user_id").orderBy("_inserted_datetime")
+    changes = moments.withColumn("before", F.lag("offer").over(in_time)).where(~F.col("before").eqNullSafe(F.col("offer")))
+    return changes.select(
+        "user_id",
+        F.col("_inserted_datetime").alias("valid_from"),
+        F.lead("_inserted_datetime").over(in_time).alias("valid_to"),
+        "offer.*",
+    )
+
+
 def store_key_audit(store: DataFrame) -> DataFrame:
     """Entries of the current-offer store per key class and value format.
 

@@ -231,3 +231,28 @@ SELECT key_class,
   count(*) AS entries
 FROM j GROUP BY ALL
 """
+
+LOOKUP_LATENCY_BY_CHANNEL = r"""
+WITH asked AS (
+  SELECT *, regexp_replace(user_key, '^\s+|\s+$', '', 'g') AS typed FROM offer_lookups
+), named AS (
+  SELECT channel, requested_at,
+         CASE WHEN regexp_full_match(typed, '[0-9]{1,10}') AND try_cast(typed AS BIGINT) <= 2147483647
+              THEN try_cast(typed AS BIGINT) END AS user_id
+  FROM asked
+), aged AS (
+  SELECT n.channel, (epoch_us(n.requested_at) - epoch_us(h._inserted_datetime)) / 1e6 AS age
+  FROM named n ASOF LEFT JOIN (SELECT DISTINCT user_id, _inserted_datetime FROM offer_history) h
+    ON n.user_id = h.user_id AND n.requested_at >= h._inserted_datetime
+)
+SELECT channel, count(*) AS requests, count(age) AS found, count(age) / count(*) AS found_share,
+       avg(age) AS mean_age_seconds, max(age) AS max_age_seconds
+FROM aged GROUP BY channel
+"""
+
+OFFER_HISTORY_RETENTION = """
+SELECT user_id, max(_inserted_datetime) AS last_inserted,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(max(_inserted_datetime))) / 86400000000) AS INTEGER) AS age_days
+FROM offer_history GROUP BY user_id
+HAVING epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(max(_inserted_datetime)) > 14 * 86400000000
+"""

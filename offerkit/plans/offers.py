@@ -73,6 +73,21 @@ def lookup_coverage_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.lookup_coverage_by_channel(_t(spark, data_dir, "offer_lookups"), _t(spark, data_dir, "offer_store"))
 
 
+def lookup_latency_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, found offers and their age at request time, per lookup channel."""
+    return O.lookup_latency_by_channel(_t(spark, data_dir, "offer_lookups"), _t(spark, data_dir, "offer_history"))
+
+
+def offer_history_retention(spark: SparkSession, data_dir: str, at: str = "2026-04-01T00:00:00Z", days: int = 14) -> DataFrame:
+    """Users whose current offer is older than ``days`` days, for re-scoring."""
+    return O.offer_history_retention(_t(spark, data_dir, "offer_history"), F.lit(at).cast("timestamp"), days)
+
+
+def offer_timeline_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offer each user had at any time."""
+    return O.offer_timeline_per_user(_t(spark, data_dir, "offer_history"))
+
+
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-offer store entries per key class and stored value format."""
     return O.store_key_audit(_t(spark, data_dir, "offer_store"))

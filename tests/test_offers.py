@@ -176,3 +176,11 @@ def test_rewriting_the_store_keeps_values_it_cannot_read(spark):
     assert parsed["5"].user_id == 5 and parsed["6"].user_id is None
     stored = {r.key: r.value for r in OfferStore(spark, os.path.join(root, "new")).read().collect()}
     assert stored["5"].startswith('{"user_id":5') and stored["6"] == "{'user_id': broken"
+
+
+def test_timeline_periods(spark):
+    rows = [(1, 3, 1.0), (1, 1, 1.0), (1, 1, 0.5), (1, 2, 1.0), (1, 4, 2.0), (1, 4, 2.0), (1, 5, 1.0), (2, 1, float("nan")), (2, 2, float("nan"))]
+    offers = [(u, dt.datetime(2026, 3, d), *[p] * len(PREDICTION_COLUMNS)) for u, d, p in rows]
+    schema = "user_id long, _inserted_datetime timestamp, " + ", ".join(f"{c} float" for c in PREDICTION_COLUMNS)
+    got = O.offer_timeline_per_user(spark.createDataFrame(offers, schema)).orderBy("user_id", "valid_from").collect()
+    assert [(r.user_id, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [(1, 1, 4), (1, 4, 5), (1, 5, None), (2, 1, None)]

@@ -51,6 +51,8 @@ CASES = [
     ("sink_offer_batches", streams.sink_offer_batches, offers_sql.SINK_OFFER_BATCHES),
     ("lookup_coverage_by_channel", offers.lookup_coverage_by_channel, offers_sql.LOOKUP_COVERAGE_BY_CHANNEL),
     ("store_key_audit", offers.store_key_audit, offers_sql.STORE_KEY_AUDIT),
+    ("lookup_latency_by_channel", offers.lookup_latency_by_channel, offers_sql.LOOKUP_LATENCY_BY_CHANNEL),
+    ("offer_history_retention", offers.offer_history_retention, offers_sql.OFFER_HISTORY_RETENTION),
 ]
 
 
