@@ -32,6 +32,9 @@ def main(argv=None) -> None:
     v.add_argument("--checkpoint", required=True)
     v.add_argument("--max-offsets-per-trigger", type=int, default=None)
     v.add_argument("--dedupe-watermark", default=None)
+    v.add_argument("--redis", metavar="HOST:PORT", help="also set current offers in Redis")
+    v.add_argument("--jdbc-url", help="also append offers to a database (see --jdbc-table)")
+    v.add_argument("--jdbc-table", default="offer_history")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"offerkit-{args.command}").getOrCreate()
@@ -51,12 +54,18 @@ def main(argv=None) -> None:
         score_valid(model, validate_registrations(log, drops)).write.parquet(args.output)
         print(f"messages: {drops.get['messages']}, dropped: {drops.get['dropped']}")
     else:
-        from offerkit.streaming.offers import serve_offers
+        from offerkit.streaming.offers import jdbc_sink, redis_sink, serve_offers
         from offerkit.streaming.sources import read_topic
 
         messages = read_topic(spark, args.brokers, args.topic, "earliest", args.max_offsets_per_trigger)
+        live = []
+        if args.redis:
+            host, _, port = args.redis.partition(":")
+            live.append(redis_sink(host, int(port or 6379)))
+        if args.jdbc_url:
+            live.append(jdbc_sink(args.jdbc_url, args.jdbc_table))
         query = serve_offers(spark, args.model, messages, args.history, args.store, args.checkpoint,
-                             dedupe_watermark=args.dedupe_watermark)
+                             dedupe_watermark=args.dedupe_watermark, live_sinks=live)
         query.awaitTermination()
 
 

@@ -25,7 +25,7 @@ from offerkit.operators.training import fill_unknown_categories, fill_values, im
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
 
-MIN_ROWS_PER_PARTITION = 500_000
+ROWS_PER_PARTITION = 500_000
 
 
 def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
@@ -99,14 +99,15 @@ def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelis
     encoder = Pipeline(stages=encoding_stages(spec)).fit(train)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
     rows = train.count()
-    # Tree fitting runs several small jobs per iteration, so per-task
-    # overhead dominates small partitions (measured: one partition fits the
-    # 21k-row set in 25 s, five in 46 s). The encoded set gets one partition
-    # per MIN_ROWS_PER_PARTITION rows, capped at twice the cluster's parallelism.
-    cap = 2 * train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cap, -(-rows // MIN_ROWS_PER_PARTITION)))
+    # Tree fitting runs several small jobs per iteration, so small partitions cost
+    # more than they gain. Which rows a tree samples depends on the partitions, so
+    # these follow from the data alone: any cluster fits the same model.
     encoded = (
-        encoder.transform(train).select(*needed).repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        encoder.transform(train)
+        .repartition(max(1, -(-rows // ROWS_PER_PARTITION)), spec.id_column)
+        .sortWithinPartitions(spec.id_column)
+        .select(*needed)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         encoded.count()
@@ -123,41 +124,9 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str, parallelism: int = 8) -> PipelineModel:
-    """Load a saved model, reading its stages concurrently.
-
-    Each stage of a saved pipeline lives in its own folder with its own
-    metadata; the eight tree ensembles dominate loading, and reading them
-    one after another leaves the cluster idle between small jobs. Anything
-    unexpected in the layout falls back to ``PipelineModel.load``.
-    """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    try:
-        meta = _read_metadata(spark, path)
-        uids = meta["paramMap"]["stageUids"]
-        width = len(str(len(uids)))
-        dirs = [f"{path.rstrip('/')}/stages/{str(i).zfill(width)}_{uid}" for i, uid in enumerate(uids)]
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(dirs)))) as pool:
-            stages = list(pool.map(lambda d: _load_stage(spark, d), dirs))
-        return PipelineModel(stages=stages)
-    except Exception:
-        return PipelineModel.load(path)
-
-
-def _read_metadata(spark, path: str) -> dict:
-    import json
-
-    return json.loads(spark.sparkContext.textFile(f"{path.rstrip('/')}/metadata").first())
-
-
-def _load_stage(spark, stage_dir: str):
-    import importlib
-
-    cls = _read_metadata(spark, stage_dir)["class"].replace("org.apache.spark", "pyspark", 1)
-    module, name = cls.rsplit(".", 1)
-    return getattr(importlib.import_module(module), name).load(stage_dir)
+def load_model(path: str) -> PipelineModel:
+    """Load a saved model."""
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, df: DataFrame, upto: int | None = None) -> DataFrame:

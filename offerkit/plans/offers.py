@@ -10,12 +10,13 @@ from offerkit.functions import text
 from offerkit.functions.ids import clean_user_key
 from offerkit.functions.store_values import parse_store
 from offerkit.operators import offers as O
-from offerkit.operators.messages import validate_registrations, valid_registrations_fast
+from offerkit.operators.messages import valid_registrations_fast, validate_registrations
 from offerkit.operators.registrations import latest_registration_per_user
+from offerkit.plans.registrations import saved_with_drops
 from offerkit.plans.training import offer_model
-from offerkit.session import fresh_dir
-from offerkit.sinks.history import OfferHistory, insert_time
-from offerkit.sinks.store import OfferStore, replace_offers, store_offers
+from offerkit.session import fresh_dir, saved
+from offerkit.sinks.history import OfferHistory
+from offerkit.sinks.store import MESSAGE_ORDER, OfferStore, store_offers
 from offerkit.sources.tables import read_table
 from offerkit.spec import PREDICTION_COLUMNS
 
@@ -49,7 +50,7 @@ def rebuild_current_offers_from_history(spark: SparkSession, data_dir: str) -> D
     """Each user's latest history offer, written as a fresh current-offer store."""
     latest = O.latest_history_offer(_t(spark, data_dir, "offer_history"))
     store = OfferStore(spark, fresh_dir(spark, "rebuilt_offer_store"))
-    store.write_version(replace_offers(store.read(), O.store_entries_from_offers(latest)))
+    store.replace_values(O.store_entries_from_offers(latest))
     return latest
 
 
@@ -109,20 +110,11 @@ def migrate_offer_store_values(spark: SparkSession, data_dir: str, store_root: s
         F.to_json(F.struct("user_id", *PREDICTION_COLUMNS, "inserted_datetime")).alias("value"),
     )
     store = OfferStore(spark, store_root or fresh_dir(spark, "migrated_offer_store"))
-    store.write_version(replace_offers(store.read().unionByName(_seed_rows(dump)), rewritten))
+    store.seed(dump)
+    store.replace_values(rewritten)
     return parsed
 
 
-def _seed_rows(dump: DataFrame) -> DataFrame:
-    return dump.select(
-        "key",
-        "value",
-        F.lit(None).cast("timestamp").alias("msg_timestamp"),
-        F.lit(None).cast("int").alias("msg_partition"),
-        F.lit(None).cast("bigint").alias("msg_offset"),
-    )
-
-
 def label_selected_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words for the optional features of each scored message (English labels)."""
     scored = O.distinct_scored_messages(_t(spark, data_dir, "scored_batches"))
@@ -187,10 +179,13 @@ def score_valid(model, valid: DataFrame) -> DataFrame:
 
 
 def score_registrations_batch(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Every distinct valid sign-up scored with the saved model; drops reach ``observation``."""
+    """Every distinct valid sign-up scored with the saved model, as a table of its own.
+
+    The numbers of messages read and dropped are logged and left in ``observation``."""
     model = offer_model(spark, data_dir)
-    valid = validate_registrations(_t(spark, data_dir, "registration_log"), observation or Observation())
-    return score_valid(model, valid)
+    drops = observation or Observation()
+    valid = validate_registrations(_t(spark, data_dir, "registration_log"), drops)
+    return saved_with_drops(spark, score_valid(model, valid), drops, "scored_registrations")
 
 
 def describe_requested_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,21 +195,22 @@ def describe_requested_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     req = _t(spark, data_dir, "offer_lookups").select(
         "request_id", clean_user_key(F.col("user_key")).alias("uid")
     )
-    joined = req.join(latest, req["uid"] == latest["user_id"]).drop("uid")
-    scored = model.transform(joined).select("request_id", "user_id", *PREDICTION_COLUMNS)
-    return text.describe_offers(scored, _t(spark, data_dir, "feature_catalog"), ["en"],
-                                keep=["request_id", "user_id", *PREDICTION_COLUMNS]).drop("lang")
+    # Users are scored and described once each, however often they are asked for.
+    wanted = latest.join(req, latest["user_id"] == req["uid"], "left_semi")
+    scored = model.transform(wanted).select("user_id", *PREDICTION_COLUMNS)
+    described = text.describe_offers(scored, _t(spark, data_dir, "feature_catalog"), ["en"],
+                                     keep=["user_id", *PREDICTION_COLUMNS]).drop("lang")
+    return req.join(described, req["uid"] == described["user_id"]).select("request_id", *described.columns)
 
 
-def rescore_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore every user's latest valid registration and replace their current offer."""
+def rescore_current_offers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rescore every user's latest valid registration with the model of the present
+    training table and replace their current offer, in the store under ``store_root``."""
     model = offer_model(spark, data_dir)
     latest = latest_registration_per_user(valid_registrations_fast(_t(spark, data_dir, "registration_log")))
-    scored = model.transform(latest).select("user_id", *PREDICTION_COLUMNS)
-    store = OfferStore(spark, fresh_dir(spark, "offer_store"))
+    message = [F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE_ORDER]
+    scored = saved(spark, model.transform(latest).select("user_id", *message, *PREDICTION_COLUMNS), "rescored_offers")
+    store = OfferStore(spark, store_root or fresh_dir(spark, "offer_store"))
     store.seed(_t(spark, data_dir, "offer_store"))
-    entries = O.store_entries_from_offers(
-        scored.withColumn("inserted_datetime", F.unix_seconds(insert_time()))
-    )
-    store.write_version(replace_offers(store.read(), entries))
-    return scored
+    store.upsert(scored, replaces=True)
+    return scored.select("user_id", *PREDICTION_COLUMNS)

@@ -6,11 +6,16 @@ the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from offerkit.operators import messages, registrations
+from offerkit.session import saved
 from offerkit.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registration_log")
@@ -36,13 +41,24 @@ def coerce_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_registrations(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Complete registrations; the drop count arrives in ``observation`` after an action."""
-    return messages.validate_registrations(_log(spark, data_dir), observation)
+    """Complete registrations, as a table of their own.
+
+    The numbers of messages read and dropped are logged and left in ``observation``."""
+    drops = observation or Observation()
+    return saved_with_drops(spark, messages.validate_registrations(_log(spark, data_dir), drops), drops,
+                            "valid_registrations")
+
+
+def saved_with_drops(spark: SparkSession, df: DataFrame, drops: Observation, name: str) -> DataFrame:
+    """Write ``df``, log what validation dropped on the way and read the table back."""
+    table = saved(spark, df, name)
+    log.warning("%s: %s of %s messages dropped", name, drops.get["dropped"], drops.get["messages"])
+    return table
 
 
 def quarantine_invalid_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that fail validation, with the first failing reason."""
-    return messages.quarantine_invalid_registrations(_log(spark, data_dir))
+    """Messages that fail validation, with the first failing reason, as a table of their own."""
+    return saved(spark, messages.quarantine_invalid_registrations(_log(spark, data_dir)), "quarantined_registrations")
 
 
 def registration_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:

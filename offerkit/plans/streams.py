@@ -48,11 +48,17 @@ def score_registration_stream(spark: SparkSession, data_dir: str, run_dir: str |
     history.create()
     store = OfferStore(spark, os.path.join(root, "offer_store"))
     scored_path = os.path.join(root, "scored_messages")
+    drops = S.DropCounter()
+    spark.streams.addListener(drops)
     q = S.run_offer_stream(_topic(spark, data_dir, max_files_per_trigger), model,
                            S.offer_sinks(history, store, scored_path),
                            os.path.join(root, "checkpoint"))
-    S.await_all(q)
-    log.info("offer stream: %s", S.observed_totals(q))
+    try:
+        S.await_all(q)
+        seen = drops.totals(q)
+    finally:
+        spark.streams.removeListener(drops)
+    log.warning("offer stream: %s of %s messages dropped", seen["dropped"], seen["messages"])
     return read_scored(spark, scored_path)
 
 
@@ -97,7 +103,7 @@ def land_registration_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_registration_per_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first valid registration, kept as streaming state."""
     root = fresh_dir(spark, "first_registration")
-    table = VersionedTable(spark, os.path.join(root, "table"), S.FIRST_SCHEMA)
+    table = VersionedTable(spark, os.path.join(root, "table"), S.FIRST_SCHEMA, ["user_id"])
     S.await_all(S.first_registration_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
     return table.read()
 
@@ -105,7 +111,7 @@ def first_registration_per_user_stream(spark: SparkSession, data_dir: str) -> Da
 def signups_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sign-ups and distinct users per hour of broker time, as a running stream."""
     root = fresh_dir(spark, "signups_per_hour")
-    table = VersionedTable(spark, os.path.join(root, "table"), S.HOURLY_SCHEMA)
+    table = VersionedTable(spark, os.path.join(root, "table"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
     S.await_all(S.hourly_signups_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
     return S.hourly_from_state(table)
 
@@ -113,9 +119,9 @@ def signups_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def signups_per_hour_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sign-ups per hour of device time, late rows beyond a 2-hour watermark dropped."""
     root = fresh_dir(spark, "signups_event_time")
-    path = os.path.join(root, "table")
-    S.await_all(S.event_time_hourly_stream(_topic(spark, data_dir), path, os.path.join(root, "checkpoint")))
-    return spark.read.schema("window_start timestamp, registrations bigint").parquet(path)
+    table = VersionedTable(spark, os.path.join(root, "table"), S.EVENT_TIME_SCHEMA, ["window_start"])
+    S.await_all(S.event_time_hourly_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
+    return table.read()
 
 
 def describe_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:

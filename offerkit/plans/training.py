@@ -7,6 +7,7 @@ import os
 import threading
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,17 @@ def evaluate(model: PipelineModel, test: DataFrame, spec: OfferSpec = DEFAULT_SP
     return scored.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def evaluate_probabilities(model: PipelineModel, test: DataFrame, spec: OfferSpec = DEFAULT_SPEC) -> dict[str, float | None]:
+    """AUC of each classifier from its probability of use on ``test``; none where only one class occurs."""
+    scored = model.transform(test)
+    classes = scored.agg(*[F.count_distinct(label).alias(label) for label in spec.labels]).first()
+    return {
+        label: BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=f"probability_{label}").evaluate(scored)
+        if classes[label] == 2 else None
+        for label in spec.labels
+    }
+
+
 def train_offer_model_job(spark: SparkSession, input_path: str, model_path: str,
                           spec: OfferSpec = DEFAULT_SPEC) -> TrainingResult:
     """Read the training table, profile it, split it by id, fill it from the train
@@ -153,9 +165,15 @@ _MODELS: dict = {}
 _LOCK = threading.Lock()
 
 
-def model_path_for(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir``'s training table is kept."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+def model_path_for(spark: SparkSession, data_dir: str, spec: OfferSpec = DEFAULT_SPEC) -> str:
+    """Where the model of ``data_dir``'s training table is kept.
+
+    The path depends on the model's settings and on the table's files, their sizes
+    and times, so changed data or settings get a model of their own."""
+    columns = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = _users(spark, data_dir).select(*columns).distinct()
+    identity = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    digest = hashlib.sha1(repr((spec, identity)).encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "offer_models", digest)
 
 

@@ -1,52 +1,139 @@
-"""A keyed result table kept as immutable Parquet versions.
+"""A keyed table kept as immutable Parquet versions.
 
-Used by streaming jobs whose state emits updated rows (update mode): each
-micro-batch merges its updates into a new version, replacing rows with the
-same key. Merging the same updates again yields the same rows, so a
-replayed micro-batch leaves the table as it was.
+A version holds only the rows of its own write, so a small batch costs little
+however large the table is. Reading picks one row per key, by default the last
+written; writing the same rows again changes nothing, so a micro-batch can be
+replayed. Once the versions since the last snapshot have grown to its size, a
+new snapshot of the whole table is written, which keeps reads near one scan.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d{9})$")
+_FOLDER = re.compile(r"^(v|snapshot)=(\d{9})$")
+
+# Versions between two snapshots: at least the first number, at most the second.
+FEWEST_CHANGES, MOST_CHANGES = 8, 200
+
+
+class Folder(NamedTuple):
+    kind: str
+    number: int
+    complete: bool
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema):
+    """Table under ``root`` with one row per ``keys``: of several, the one greatest by ``order``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                 order: list[Column] | None = None):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keys = keys
+        self.order = order or [F.col("written_in")]
+        self._stored = T.StructType(schema.fields + [T.StructField("written_in", T.LongType())])
+        self._own: list[Folder] = []
 
-    def versions(self, committed: bool = True) -> list[int]:
-        """Committed version numbers (or all version folders), oldest first."""
+    def _hadoop(self, path: str):
         jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
+
+    def _folders(self) -> list[Folder]:
+        fs, root = self._hadoop(self.root)
         if not fs.exists(root):
             return []
-        out = []
-        for st in fs.listStatus(root):
-            m = _VERSION.match(st.getPath().getName())
-            if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def read(self) -> DataFrame:
-        vs = self.versions()
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={vs[-1]:09d}"))
-
-    def merge(self, updates: DataFrame, keys: list[str]) -> None:
-        """Write a new version: current rows whose key is not updated, plus the updates."""
-        taken = self.versions(committed=False)
-        v = (taken[-1] + 1) if taken else 1
-        current = self.read()
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*self.schema.fieldNames()))
-        merged.write.parquet(os.path.join(self.root, f"v={v:09d}"))
+        found = []
+        for status in fs.listStatus(root):
+            m = _FOLDER.match(status.getPath().getName())
+            if m:
+                done = fs.exists(self._hadoop(f"{status.getPath()}/_SUCCESS")[1])
+                found.append(Folder(m.group(1), int(m.group(2)), done))
+        return sorted(found, key=lambda f: f.number)
+
+    def _path(self, kind: str, number: int) -> str:
+        return os.path.join(self.root, f"{kind}={number:09d}")
+
+    def version_path(self, version: int) -> str:
+        return self._path("v", version)
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete versions, oldest first."""
+        return [f.number for f in self._folders() if f.kind == "v" and f.complete]
+
+    def current_version(self) -> int | None:
+        return max(self.versions(), default=None)
+
+    def _parts(self, version: int | None) -> list[Folder]:
+        """The folders that make up a version: the last snapshot up to it and what followed."""
+        folders = self._folders()
+        if version is None:
+            version = max((f.number for f in folders if f.complete), default=0)
+        base = [f for f in folders if f.kind == "snapshot" and f.complete and f.number <= version][-1:]
+        start = base[0].number if base else 0
+        changes = [f for f in folders if f.kind == "v" and start < f.number <= version]
+        if len(changes) < version - start:
+            raise LookupError(f"version {version} of {self.root} is no longer kept")
+        return base + [f for f in changes if f.complete]
+
+    def _rows(self, parts: list[Folder]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self._stored)
+        rows = self.spark.read.schema(self._stored).parquet(*[self._path(f.kind, f.number) for f in parts])
+        if len(parts) == 1:
+            return rows
+        latest = F.max_by(F.struct(*self._stored.fieldNames()), F.struct(*self.order))
+        return rows.groupBy(*self.keys).agg(latest.alias("r")).select("r.*")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (the current one by default)."""
+        return self._rows(self._parts(version)).select(*self.schema.fieldNames())
+
+    def append(self, rows: DataFrame) -> int:
+        """Write ``rows`` (one per key) as the next version and return its number."""
+        # Numbered past every folder, so a write that failed half-way is skipped, not reused.
+        version = max((f.number for f in self._folders()), default=0) + 1
+        rows.select(*self.schema.fieldNames(), F.lit(version).cast("bigint").alias("written_in")).write.parquet(
+            self.version_path(version)
+        )
+        self._own.append(Folder("v", version, True))
+        if self._snapshot_due():
+            self.compact()
+        return version
+
+    def _size(self, folder: Folder) -> int:
+        fs, path = self._hadoop(self._path(folder.kind, folder.number))
+        return fs.getContentSummary(path).getLength()
+
+    def _snapshot_due(self) -> bool:
+        base, *changes = self._parts(None)
+        if len(changes) < FEWEST_CHANGES:
+            return False
+        return len(changes) >= MOST_CHANGES or sum(map(self._size, changes)) >= self._size(base)
+
+    def compact(self) -> None:
+        """Write the current version as a snapshot.
+
+        Folders older than the snapshot before it are then removed if this object
+        wrote them; readers that started since that snapshot are not disturbed.
+        """
+        folders = self._folders()
+        version = max((f.number for f in folders if f.complete), default=0)
+        if not version or any(f.kind == "snapshot" and f.number == version for f in folders):
+            return
+        before = max((f.number for f in folders if f.kind == "snapshot" and f.complete), default=0)
+        self._rows(self._parts(version)).write.parquet(self._path("snapshot", version))
+        self._own.append(Folder("snapshot", version, True))
+        old = [f for f in self._own if f.number < before or (f.kind == "v" and f.number == before)]
+        for folder in old:
+            fs, path = self._hadoop(self._path(folder.kind, folder.number))
+            fs.delete(path, True)
+            self._own.remove(folder)

@@ -5,14 +5,17 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from offerkit.functions.store_values import parse_store
 from offerkit.operators.messages import validate_registrations
 from offerkit.operators.offers import latest_scored_per_user
 from offerkit.operators.registrations import latest_registration_per_user
-from offerkit.plans import offers, training
+from offerkit.plans import offers, registrations, training
 from offerkit.plans.model import PreparedTraining
+from offerkit.sinks.store import OfferStore, store_offers
+from offerkit.sinks.versioned import VersionedTable
 from offerkit.spec import FUNCTION_PREDICTIONS, PREDICTION_COLUMNS, REGISTRATION_FIELDS
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
@@ -50,9 +53,22 @@ def test_save_and_reload_scores_the_same(spark, small_dir):
 
 
 def test_rescore_one_row_per_user_and_store_written(spark, small_dir):
-    out = offers.rescore_current_offers(spark, small_dir)
+    root = os.path.join(tempfile.mkdtemp(prefix="rescore-"), "store")
+    out = offers.rescore_current_offers(spark, small_dir, root)
     latest = latest_registration_per_user(validate_registrations(_read(spark, small_dir, "registration_log")))
     assert out.count() == latest.count() == out.select("user_id").distinct().count()
+    stored = {r["key"]: r for r in store_offers(OfferStore(spark, root).read()).collect()}
+    for row in out.collect():
+        assert all(stored[str(row["user_id"])][c] == row[c] for c in PREDICTION_COLUMNS)
+
+
+def test_dropped_messages_are_counted_and_set_aside(spark, small_dir):
+    drops = Observation()
+    valid = registrations.validate_registrations(spark, small_dir, drops)
+    bad = registrations.quarantine_invalid_registrations(spark, small_dir)
+    assert drops.get["dropped"] == bad.count() > 0
+    assert drops.get["messages"] == bad.count() + valid.count()
+    assert all(os.path.exists(f.removeprefix("file://")) for f in bad.inputFiles()) and bad.inputFiles()
 
 
 def test_describe_requested_offers_text_depends_on_functions(spark, small_dir):
@@ -79,8 +95,6 @@ def test_upsert_current_offers_law(spark, small_dir):
 
 
 def test_migrated_store_is_json(spark, small_dir):
-    from offerkit.sinks.store import OfferStore
-
     root = os.path.join(tempfile.mkdtemp(prefix="migrate-"), "store")
     parsed = offers.migrate_offer_store_values(spark, small_dir, root)
     assert parsed.where("format = 'legacy'").count() > 0
@@ -131,12 +145,10 @@ def test_event_time_watermark_drops_late_rows(spark):
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
     root = tempfile.mkdtemp(prefix="evt-run-")
-    path = os.path.join(root, "t")
-    S.await_all(S.event_time_hourly_stream(read_files(spark, src + "/*", TOPIC_SCHEMA, 1), path, os.path.join(root, "c")))
-    got = {r["window_start"]: r["registrations"] for r in spark.read.parquet(path).collect()}
-    assert got[base] == 2
-    assert got[base + 5 * h] == 1
-    assert got[base + 6 * h] == 2
+    table = VersionedTable(spark, os.path.join(root, "t"), S.EVENT_TIME_SCHEMA, ["window_start"])
+    S.await_all(S.event_time_hourly_stream(read_files(spark, src + "/*", TOPIC_SCHEMA, 1), table, os.path.join(root, "c")))
+    got = {r["window_start"]: r["registrations"] for r in table.read().collect()}
+    assert got == {base: 2, base + 5 * h: 1, base + 6 * h: 2, base + 12 * h: 1}
 
 
 def test_sink_stream_equals_batch_sinks(spark, small_dir):
@@ -145,7 +157,6 @@ def test_sink_stream_equals_batch_sinks(spark, small_dir):
     from pyspark.sql import Window
 
     from offerkit.sinks.history import OfferHistory
-    from offerkit.sinks.store import OfferStore, store_offers
 
     scored = _read(spark, small_dir, "scored_batches")
     src = tempfile.mkdtemp(prefix="sink-src-")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerkit.operators.messages import valid_registrations_fast
 from offerkit.plans.model import PreparedTraining, fit_offer_model, load_model, save_model, score
 from offerkit.plans.training import evaluate
-from offerkit.spec import FUNCTION_LABELS, PREDICTION_COLUMNS
+from offerkit.spec import DEFAULT_SPEC, FUNCTION_LABELS, PREDICTION_COLUMNS, TreeSettings
 
 
 def past_users(spark, n=800):
@@ -100,3 +100,26 @@ def test_unseen_categories_still_score(spark, trained, small_dir):
     out = model.transform(valid).select(*PREDICTION_COLUMNS)
     assert out.count() == valid.count()
     assert out.where(F.col("predicted_cost").isNull() | F.isnan("predicted_cost")).count() == 0
+
+
+def test_changed_data_or_settings_get_their_own_model(spark, small_dir):
+    from offerkit.plans.training import model_path_for
+
+    root = tempfile.mkdtemp(prefix="model-key-")
+    users = spark.read.parquet(os.path.join(small_dir, "user_experience.parquet"))
+    table = os.path.join(root, "user_experience.parquet")
+    users.write.parquet(table)
+    first = model_path_for(spark, root)
+    assert model_path_for(spark, root) == first
+    assert model_path_for(spark, root, DEFAULT_SPEC.__class__(regressor=TreeSettings(max_iter=3))) != first
+    users.limit(10).write.mode("append").parquet(table)
+    assert model_path_for(spark, root) != first
+
+
+def test_auc_from_probabilities(trained):
+    from offerkit.plans.training import evaluate_probabilities
+
+    prepared, model = trained
+    auc = evaluate_probabilities(model, prepared.test)
+    assert set(auc) == set(FUNCTION_LABELS)
+    assert all(v is None or 0 <= v <= 1 for v in auc.values())

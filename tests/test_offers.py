@@ -6,11 +6,13 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerkit.functions import text
 from offerkit.operators import offers as O
 from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.store import OfferStore, store_offers
+from offerkit.sinks.versioned import VersionedTable
 from offerkit.spec import PREDICTION_COLUMNS
 
 CATALOG = [
@@ -142,15 +144,79 @@ def test_store_skips_a_version_left_by_a_failed_write(spark):
     assert store_offers(store.read()).first()["predicted_cost"] == 5.0
 
 
-def test_store_merge_scans_without_shuffling_the_store(spark):
-    from offerkit.sinks.store import STORE_SCHEMA, merge_offers
+def test_store_writes_only_the_rows_of_a_batch(spark):
+    store = OfferStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-"), "s"))
+    store.seed(spark.createDataFrame([(str(i), "{}") for i in range(50)], "key string, value string"))
+    v = store.upsert(scored_rows(spark, [(1, 3, 0, 1, 0, 1.0, 1.0, 0.0), (1, 99, 0, 2, 0, 2.0, 0.0, 0.0)]))
+    assert {r.key for r in spark.read.parquet(store.version_path(v)).collect()} == {"3", "99"}
+    assert sorted(r.key for r in store.read().collect()) == sorted([str(i) for i in range(50)] + ["99"])
 
-    store = spark.createDataFrame([(str(i), "{}", None, None, None) for i in range(50)], STORE_SCHEMA)
-    batch = scored_rows(spark, [(1, 3, 0, 1, 0, 1.0, 1.0, 0.0), (1, 99, 0, 2, 0, 2.0, 0.0, 0.0)])
-    merged = merge_offers(store, batch)
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert {r["key"] for r in merged.collect()} == {str(i) for i in range(50)} | {"99"}
+
+def test_rescored_offer_yields_only_to_newer_messages(spark):
+    store = OfferStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-"), "s"))
+
+    def cost():
+        return store_offers(store.read()).first()["predicted_cost"]
+
+    store.upsert(scored_rows(spark, [(1, 1, 0, 5, 10, 1.0, 0.0, 0.0)]))
+    store.upsert(scored_rows(spark, [(2, 1, 0, 5, 10, 2.0, 0.0, 0.0)]), replaces=True)
+    assert cost() == 2.0
+    store.upsert(scored_rows(spark, [(3, 1, 0, 4, 9, 3.0, 0.0, 0.0), (1, 1, 0, 5, 10, 1.0, 0.0, 0.0)]))
+    assert cost() == 2.0
+    store.upsert(scored_rows(spark, [(4, 1, 0, 6, 11, 4.0, 0.0, 0.0)]))
+    assert cost() == 4.0
+
+
+def test_snapshots_keep_the_table_and_drop_what_they_replace(spark):
+    import pytest
+
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-test-"), "t")
+    table = VersionedTable(spark, root, T.StructType().add("k", "long").add("n", "long"), ["k"])
+    for n in range(1, 21):
+        table.append(spark.createDataFrame([(n % 3, n)], "k long, n long").coalesce(1))
+        assert max(r.n for r in table.read().collect()) == n
+    assert {(r.k, r.n) for r in table.read().collect()} == {(2, 20), (0, 18), (1, 19)}
+    assert len([f for f in os.listdir(root) if f.startswith("snapshot")]) == 2
+    assert not os.path.exists(table.version_path(1))
+    with pytest.raises(LookupError):
+        table.read(1)
+
+
+def test_live_sinks_write_current_offers_and_history(spark, monkeypatch):
+    """Stand-ins take the place of the Redis client and the database writer."""
+    from pyspark.sql import DataFrameWriter
+
+    from offerkit.streaming.offers import fan_out, jdbc_sink, redis_sink
+
+    root = tempfile.mkdtemp(prefix="live-test-")
+    client = os.path.join(root, "redis.py")
+    with open(client, "w") as f:
+        f.write(f"""
+import json, os, uuid
+
+class StrictRedis:
+    def __init__(self, host, port):
+        self.rows = [host, port]
+    def pipeline(self, transaction):
+        return self
+    def set(self, key, value):
+        self.rows.append([key, value])
+    def execute(self):
+        with open(os.path.join({root!r}, uuid.uuid4().hex + ".json"), "w") as out:
+            json.dump(self.rows, out)
+""")
+    spark.sparkContext.addPyFile(client)
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *args: written.append((self._df.collect(), *args)))
+    batch = scored_rows(spark, [(1, 1, 0, 5, 10, 1.0, 0.0, 0.0), (1, 1, 0, 6, 11, 2.0, 0.0, 0.0)])
+    fan_out([redis_sink("cache", 7000), jdbc_sink("jdbc:made-up", "offers")])(batch, 9)
+    pushed = [json.load(open(os.path.join(root, f))) for f in os.listdir(root) if f.endswith(".json")]
+    assert all(rows[:2] == ["cache", 7000] for rows in pushed)
+    (key, value), = [entry for rows in pushed for entry in rows[2:]]
+    assert key == "1" and json.loads(value)["predicted_cost"] == 2.0
+    (rows, url, table, mode, _), = written
+    assert (url, table, mode) == ("jdbc:made-up", "offers", "append")
+    assert [(r.batch_id, r.user_id) for r in rows] == [(9, 1), (9, 1)]
 
 
 def test_history_keeps_both_parts_of_a_cut_batch(spark):

@@ -67,12 +67,18 @@ def test_score_stream_equals_batch_across_restart(spark, parts, model):
     scored_path = os.path.join(root, "scored")
     ckpt = os.path.join(root, "ckpt")
     sinks = S.offer_sinks(history, store, scored_path)
+    drops = S.DropCounter()
+    spark.streams.addListener(drops)
     first = S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt)
     S.await_all(first)
-    seen = S.observed_totals(first)
-    assert seen["rows"] > 0 and 0 < seen["dropped_rows"] < seen["rows"]
     add_files(src, paths, 2)
-    S.await_all(S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt))
+    second = S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt)
+    S.await_all(second)
+    seen = [drops.totals(q) for q in (first, second)]
+    spark.streams.removeListener(drops)
+    messages = log.select("topic", "partition", "offset").distinct().count()
+    assert sum(s["messages"] for s in seen) == messages
+    assert sum(s["dropped"] for s in seen) == messages - validate_registrations(log).count() > 0
     S.await_all(S.run_offer_stream(read_files(spark, src, TOPIC_SCHEMA, 1), model, sinks, ckpt))  # nothing new
 
     batch = score_valid(model, validate_registrations(log))
@@ -92,7 +98,7 @@ def test_first_registration_stream_equals_batch(spark, parts):
     log, paths = parts
     src = stage_files(paths, 3)
     root = tempfile.mkdtemp(prefix="stream-run-")
-    table = VersionedTable(spark, os.path.join(root, "t"), S.FIRST_SCHEMA)
+    table = VersionedTable(spark, os.path.join(root, "t"), S.FIRST_SCHEMA, ["user_id"])
     ckpt = os.path.join(root, "ckpt")
     S.await_all(S.first_registration_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
     expected = first_registration_per_user(validate_registrations(log))
@@ -126,7 +132,7 @@ def test_hourly_counts_equal_batch_across_restart(spark, parts):
     log, paths = parts
     src = stage_files(paths, 1)
     root = tempfile.mkdtemp(prefix="stream-run-")
-    table = VersionedTable(spark, os.path.join(root, "t"), S.HOURLY_SCHEMA)
+    table = VersionedTable(spark, os.path.join(root, "t"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
     ckpt = os.path.join(root, "ckpt")
     S.await_all(S.hourly_signups_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
     add_files(src, paths, 1)
