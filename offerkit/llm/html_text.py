@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,16 +23,38 @@ from offerkit.session import saved
 #: Tags whose content is never running text.
 SILENT = frozenset("script style noscript template textarea select option button svg iframe object title head".split())
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(^|[-_\s])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|cookies?|consent|"
-    r"notice|alert|popup|modal|comments?|discussion|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search)($|[-_\s])",
+#: Of those, the tags that never stand around a whole page.
+APART = BOILERPLATE_TAGS - {"form"}
+#: Share of a page's running text from which a form, or a container with a boilerplate name, stands around the page.
+PAGE_WIDE_FORM, PAGE_WIDE = 0.5, 0.9
+#: One class, id or role made up of nothing but such words: ``cookie-banner``, but not ``has-sidebar``.
+BOILERPLATE_NAME = re.compile(
+    r"(?:site(?=[-_]))?(?:(?:^|[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|cookies?|consent|"
+    r"notice|alert|popup|modal|comments?|discussion|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search)(?=$|[-_]))+",
     re.I,
 )
+#: Tags that declare a page's content. They and the page itself are never boilerplate by name.
+CONTENT = frozenset("main article".split())
+WHOLE = CONTENT | {"html", "body"}
 CONTAINERS = frozenset("html body main article section div table tbody tr td center blockquote".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header li main menu nav ol p "
+    "pre section summary table ul".split()
+)
+#: Tags that end an open tag of their kind, and the tags that keep outer ones open.
+ENDS_SIBLING = {
+    "li": ({"li"}, {"ul", "ol", "menu", "table"}),
+    "dt": ({"dt", "dd"}, {"dl", "table"}),
+    "dd": ({"dt", "dd"}, {"dl", "table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+}
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -54,10 +76,22 @@ def read_page(page: str) -> tuple[list[Box], list[tuple[int, bool, str]]]:
     Tags that lay out blocks leave a space, so that words of neighbouring blocks stay apart.
     """
     boxes = [Box("", -1, "", False)]
-    stack, texts, links, at = [0], [], 0, 0
+    stack, texts, links, at = [("", 0)], [], 0, 0
 
     def say(text: str) -> None:
-        texts.append((stack[-1], links > 0, text))
+        texts.append((stack[-1][1], links > 0, text))
+
+    def close(tags: Container[str], within: Callable[[str], bool]) -> None:
+        """End the innermost open tag among ``tags``, unless one that is not ``within`` reach comes first."""
+        nonlocal links
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth][0] in tags:
+                if stack[depth][1] != stack[depth - 1][1]:
+                    links = 0
+                del stack[depth:]
+                return
+            if not within(stack[depth][0]):
+                return
 
     while found := MARKUP.search(page, at):
         if found.start() > at:
@@ -71,37 +105,67 @@ def read_page(page: str) -> tuple[list[Box], list[tuple[int, bool, str]]]:
         if tag not in INLINE:
             say(" ")
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if boxes[stack[depth]].tag == tag:
-                    del stack[depth:]
-                    links = 0
-                    break
+            close((tag,), lambda _: True)
         elif tag in SILENT:
             if tag != "head" and not found[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif tag not in VOID and not found[3].endswith("/"):
-            names = " ".join(n[1] or n[2] or n[3] for n in NAMES.findall(found[3]))
-            boilerplate = tag in BOILERPLATE_TAGS or bool(BOILERPLATE_NAMES.search(names))
+            if tag in ENDS_PARAGRAPH:
+                close(("p",), INLINE.__contains__)
+            if tag in ENDS_SIBLING:
+                siblings, bounds = ENDS_SIBLING[tag]
+                close(siblings, lambda t: t not in bounds)
+            names = " ".join(n[1] or n[2] or n[3] for n in NAMES.findall(found[3])).split()
+            boilerplate = tag in BOILERPLATE_TAGS or (tag not in WHOLE and any(map(BOILERPLATE_NAME.fullmatch, names)))
+            above = stack[-1][1]
             if tag in CONTAINERS or boilerplate:
-                above = boxes[stack[-1]]
-                step = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).lower().split())])
-                stack.append(len(boxes))
-                boxes.append(Box(tag, stack[-2], f"{above.path}>{step}", boilerplate or above.boilerplate))
+                step = ".".join([tag, *sorted(re.sub(r"\d+", "#", n).lower() for n in names)])
+                stack.append((tag, len(boxes)))
+                boxes.append(Box(tag, above, f"{boxes[above].path}>{step}", boilerplate))
+            elif tag not in INLINE:
+                stack.append((tag, above))
     if at < len(page):
         say(html.unescape(page[at:]))
+    _clear_page_wide(boxes, texts)
     return boxes, texts
 
 
-def propose(page: str) -> tuple[str, int]:
-    """Path of the innermost container that holds most of a page's running text, and the length of that text."""
-    boxes, texts = read_page(page)
+def _running_text(boxes: list[Box], texts: list[tuple[int, bool, str]], boilerplate: bool) -> list[int]:
+    """Length of the text outside links in each container, with or without what ``boilerplate`` holds."""
     held = [0] * len(boxes)
     for box, in_link, text in texts:
-        if not in_link and not boxes[box].boilerplate:
+        if not in_link:
             held[box] += len(text.strip())
     for i in range(len(boxes) - 1, 0, -1):
+        if boxes[i].boilerplate and not boilerplate:
+            held[i] = 0
         held[boxes[i].parent] += held[i]
+    return held
+
+
+def _clear_page_wide(boxes: list[Box], texts: list[tuple[int, bool, str]]) -> None:
+    """A form or named container around a page's running text is no boilerplate, unless the page declares its content elsewhere."""
+    if all(b.tag in APART or not b.boilerplate for b in boxes):
+        return
+    held = _running_text(boxes, texts, boilerplate=True)
+
+    def above(i: int) -> Iterator[int]:
+        while i > 0:
+            yield i
+            i = boxes[i].parent
+
+    for i, box in enumerate(boxes):
+        if box.boilerplate and box.tag not in APART and held[i] > (PAGE_WIDE_FORM if box.tag == "form" else PAGE_WIDE) * held[0]:
+            around = set(above(i))
+            content = [list(above(j)) for j, b in enumerate(boxes) if b.tag in CONTENT and j not in around]
+            box.boilerplate = any(i not in path and not any(boxes[j].boilerplate for j in path) for path in content)
+
+
+def propose(page: str) -> tuple[str, int]:
+    """Path of the innermost container that holds most of a page's running text, and the length of that text."""
+    boxes, texts = read_page(page)
+    held = _running_text(boxes, texts, boilerplate=False)
     best = 0
     while True:
         child = max((i for i in range(best + 1, len(boxes)) if boxes[i].parent == best), key=held.__getitem__, default=None)
@@ -117,7 +181,7 @@ def extract(page: str, path: str | None) -> str:
         path = propose(page)[0]
     inside = [False] * len(boxes)
     for i, box in enumerate(boxes):
-        inside[i] = not box.boilerplate and (box.path == path or (box.parent >= 0 and inside[box.parent]))
+        inside[i] = box.path == path or (i > 0 and inside[box.parent] and not box.boilerplate)
     return " ".join("".join(text for box, _, text in texts if inside[box]).split())
 
 

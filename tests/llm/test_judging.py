@@ -99,3 +99,17 @@ def test_page_text_by_host(spark):
     got = {r.page_id: r.text for r in html_text.main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string, path string")).collect()}
     article = "Head One & two three four five"
     assert got == {0: article, 1: article, 2: article, 3: "short", 4: "", 10: "", 11: "plain text"}
+
+
+def test_layout_names_do_not_hide_the_text():
+    said = "Made up running text of a page."
+    for page in (
+        f"<body class='has-sidebar'><p>{said}",
+        f"<body><div class='content with-sidebar'>{said}</div>",
+        f"<article class='post comments-open'>{said}</article>",
+        f"<form id=all><div class='cookie-banner'>C</div><div>{said}</div></form>",
+        f"<p class=notice>N<p>{said}",
+        f"<ul><li class=menu>M<ul><li>M</ul><li>{said}</ul>",
+        f"<article>{said}</article><div id=comments>{said * 2}</div>",
+    ):
+        assert html_text.extract(page, None) == said
