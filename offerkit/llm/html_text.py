@@ -1,6 +1,6 @@
 """Main text of web pages, by the container that a host's pages agree on.
 
-Each page proposes the container that holds most of its running text, as a path of
+Each page proposes the container that holds its running text, as a path of
 generalised tags and classes. The pages of a host vote, weighted by that text, and
 every page is read again with its host's winning path. A page without that path
 keeps its own proposal.
@@ -58,7 +58,7 @@ ENDS_SIBLING = {
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
-#: Share of a container's text that one child must hold to be chosen instead.
+#: Share of a page's running text that its declared content must hold to be chosen.
 MOST = 0.6
 
 
@@ -163,15 +163,26 @@ def _clear_page_wide(boxes: list[Box], texts: list[tuple[int, bool, str]]) -> No
 
 
 def propose(page: str) -> tuple[str, int]:
-    """Path of the innermost container that holds most of a page's running text, and the length of that text."""
+    """Path of the container of a page's running text, and the length of that text.
+
+    That is the page's only ``main`` or ``article`` if it holds most of the text,
+    else the innermost container that leaves out nothing but boilerplate and links.
+    """
     boxes, texts = read_page(page)
     held = _running_text(boxes, texts, boilerplate=False)
+    declared = [False] * len(boxes)
+    content = []
+    for i, box in enumerate(boxes[1:], 1):
+        declared[i] = declared[box.parent] or box.tag in CONTENT
+        if declared[i] and not declared[box.parent] and held[i]:
+            content.append(i)
+    if len(content) == 1 and held[content[0]] > MOST * held[0]:
+        return boxes[content[0]].path, held[content[0]]
     best = 0
-    while True:
-        child = max((i for i in range(best + 1, len(boxes)) if boxes[i].parent == best), key=held.__getitem__, default=None)
-        if child is None or held[child] <= MOST * held[best] or not held[child]:
-            return boxes[best].path, held[best]
-        best = child
+    for i, box in enumerate(boxes[1:], 1):
+        if box.parent == best and held[i] == held[0] > 0:
+            best = i
+    return boxes[best].path, held[best]
 
 
 def extract(page: str, path: str | None) -> str:

@@ -113,3 +113,11 @@ def test_layout_names_do_not_hide_the_text():
         f"<article>{said}</article><div id=comments>{said * 2}</div>",
     ):
         assert html_text.extract(page, None) == said
+
+
+def test_nothing_of_an_article_is_left_out():
+    said = "Made up running text of a page."
+    inner = f"<h1>Head</h1><p>lead</p><div class=body>{said * 5}</div><blockquote>quoted</blockquote>"
+    for page in (f"<body><article>{inner}</article>", f"<body><nav>N</nav><div>{inner}</div>", f"<body><div>{inner}</div><a href='/'>A</a>"):
+        path = html_text.propose(page)[0]
+        assert html_text.extract(page, path).startswith(f"Head lead {said * 5} quoted")
