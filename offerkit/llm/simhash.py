@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.llm.components import smallest_reachable
-from offerkit.session import saved
+from offerkit.session import saved, with_row_keys
 
 BITS = 64
 SEED = 42
@@ -53,15 +53,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint as a signed 64-bit integer, of each row."""
+def with_fingerprints(documents: DataFrame, shingle: int, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``ids`` (integers) and ``print``, the fingerprint as a signed 64-bit integer, of each row."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(found)], ["doc_id", "print"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(len(ids))], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*(c.cast(pa.int64()) for c in batch.columns[:-1]), pa.array(found)], [*ids, "print"])
 
-    return documents.select("doc_id", "text").mapInArrow(prints, "doc_id long, print long")
+    return documents.select(*ids, "text").mapInArrow(prints, ", ".join(f"{name} long" for name in (*ids, "print")))
 
 
 def anchors(prints: np.ndarray, blocks: int, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +111,17 @@ def close_pairs(spark: SparkSession, prints: DataFrame, distance: int) -> DataFr
     return home.join(copies, "anchor").where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
+def with_roots(spark: SparkSession, prints: DataFrame, node: str, distance: int) -> DataFrame:
+    """``prints`` with ``root``, the smallest ``node`` reachable over links between close fingerprints."""
+    classes = saved(spark, prints.groupBy("print").agg(F.min(node).alias("node")), "fingerprints")
+    pairs = close_pairs(spark, classes.select("print"), distance)
+    a = classes.select(F.col("print").alias("a"), F.col("node").alias("node_a"))
+    b = classes.select(F.col("print").alias("b"), F.col("node").alias("node_b"))
+    links = pairs.join(a, "a").join(b, "b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    roots = smallest_reachable(spark, classes.select("node"), links)
+    return prints.join(classes.join(roots, "node", "left").select("print", "root"), "print", "left")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each document.
 
@@ -121,23 +132,19 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3,
     ignored. Copies are merged before any comparison.
     """
     prints = saved(spark, with_fingerprints(documents, shingle), "fingerprints")
-    classes = saved(spark, prints.groupBy("print").agg(F.min("doc_id").alias("node")), "fingerprints")
-    pairs = close_pairs(spark, classes.select("print"), distance)
-    a = classes.select(F.col("print").alias("a"), F.col("node").alias("node_a"))
-    b = classes.select(F.col("print").alias("b"), F.col("node").alias("node_b"))
-    links = pairs.join(a, "a").join(b, "b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    roots = smallest_reachable(spark, classes.select("node"), links)
-    placed = classes.join(roots, "node", "left").select("print", "root")
-    return prints.join(placed, "print", "left").select(
+    return with_roots(spark, prints, "doc_id", distance).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("root").alias("component_id")
     )
 
 
 def one_per_group(spark: SparkSession, documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is the smallest of its near-duplicate group.
+    """One row of each near-duplicate group of ``documents``: that with the smallest ``doc_id``.
 
-    Kept rows and their columns stay as they are; rows without a ``doc_id`` are kept.
+    Rows are told apart by keys of their own, so exactly one stays where several
+    share that ``doc_id`` or none has one. Kept rows and their columns stay as they are.
     """
-    groups = near_duplicates(spark, documents, shingle, distance)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    rows = with_row_keys(spark, documents)
+    prints = saved(spark, with_fingerprints(rows.select("key", "row.doc_id", "row.text"), shingle, ("key", "doc_id")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"]
+    kept = with_roots(spark, prints, "key", distance).groupBy("root").agg(first.alias("key")).select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _local_work_dirs: dict[str, str] = {}
 
@@ -78,6 +79,15 @@ def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Each row of ``df`` as ``row``, with its own ``key`` (a long), written to the work folder.
+
+    Keys tell rows apart that share an id or have none, and stay the same however
+    often the result is read.
+    """
+    return saved(spark, df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names (local, HDFS, object store)."""
     jvm = spark._jvm

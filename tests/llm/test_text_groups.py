@@ -38,6 +38,12 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(roots)) and kept.columns == documents(spark, []).columns
 
 
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    rows = [(7, "loaded twice")] * 2 + [(None, "without an id")] * 3 + [(1, "first text"), (2, "first text"), (2, "quite another text here")]
+    kept = simhash.one_per_group(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[2], rows[5], rows[7]]))
+
+
 def test_close_fingerprints_meet_at_an_anchor():
     rng = np.random.default_rng(5)
     for blocks in (4, 13, 30):
