@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerkit.session import with_row_keys
+
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -135,6 +137,11 @@ def find_items(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
 
 
 def without_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark item was found; rows and columns stay as they are."""
-    hits = find_items(spark, documents, benchmark, error_rate).select("doc_id").distinct()
-    return documents.join(hits, documents.doc_id.eqNullSafe(hits.doc_id), "left_anti")
+    """The rows of ``documents`` in which no benchmark item was found; rows and columns stay as they are.
+
+    Each row is judged by its own text, whatever other rows share its ``doc_id``.
+    """
+    rows = with_row_keys(spark, documents)
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    hits = find_items(spark, texts, benchmark, error_rate).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(hits, "key", "left_anti").select("row.*")

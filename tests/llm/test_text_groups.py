@@ -84,6 +84,13 @@ def test_finds_exact_and_edited_items(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4]
 
 
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
+    rows = [(None, "holds the made up item"), (None, "clean"), (3, "the made up item"), (3, "clean too"), (4, None)]
+    benchmark = spark.createDataFrame([(1, "made up item")], "item_id long, text string")
+    clean = decontaminate.without_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [rows[1], rows[3], rows[4]]))
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice(["the", "cat,", "Sat", "on", "été", "<|endoftext|>", "x\x1cy"]) for _ in range(rng.randrange(0, 90))) for _ in range(150)]
