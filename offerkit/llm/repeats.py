@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.session import saved
+from offerkit.session import saved, with_row_keys
 
 #: Bytes hashed at once; longer texts are taken in overlapping pieces.
 BLOCK = 1 << 19
@@ -40,7 +40,7 @@ WIDTHS = (16, 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(2024).integers(0, 2**64, 256, dtype=np.uint64)
 
-RUN_SCHEMA = "doc_id long, version int, first int, last int, pivot int, bucket long, whole long"
+RUN_SCHEMA = "key long, first int, last int, pivot int, bucket long, whole long"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def window_runs(documents: DataFrame, length: int, gram: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher(length, gram)
         for batch in batches:
-            ids, versions = batch.column(0), batch.column(1).to_numpy()
+            keys = batch.column(0)
 
             def emit(pieces):
                 text, first, last, pivot, bucket, whole = hasher.runs(b"".join(p[2] for p in pieces), [len(p[2]) for p in pieces])
@@ -111,11 +111,11 @@ def window_runs(documents: DataFrame, length: int, gram: int) -> DataFrame:
                 shift = (np.array([p[1] for p in pieces]) - (np.cumsum(sizes) - sizes))[text]
                 rows = np.array([p[0] for p in pieces])[text]
                 places = [pa.array((x + shift).astype(np.int32)) for x in (first, last, pivot)]
-                columns = [ids.take(pa.array(rows)).cast(pa.int64()), pa.array(versions[rows]), *places, pa.array(bucket), pa.array(whole)]
-                return pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "first", "last", "pivot", "bucket", "whole"])
+                columns = [keys.take(pa.array(rows)), *places, pa.array(bucket), pa.array(whole)]
+                return pa.RecordBatch.from_arrays(columns, ["key", "first", "last", "pivot", "bucket", "whole"])
 
             held, size = [], 0
-            for piece in _text_pieces(batch.column(2), length):
+            for piece in _text_pieces(batch.column(1), length):
                 held.append(piece)
                 size += len(piece[2])
                 if size >= BLOCK:
@@ -124,7 +124,7 @@ def window_runs(documents: DataFrame, length: int, gram: int) -> DataFrame:
             if held:
                 yield emit(held)
 
-    return documents.select("doc_id", "version", "text").mapInArrow(found, RUN_SCHEMA)
+    return documents.select("key", "text").mapInArrow(found, RUN_SCHEMA)
 
 
 def _refine(runs: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def _refine(runs: DataFrame) -> DataFrame:
     A bucket with several different texts stays open: its runs that occur once go
     on, and one run stands for each text that is already settled as repeated.
     """
-    own = F.xxhash64("doc_id", "version", "first")
+    own = F.xxhash64("key", "first")
     texts = runs.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min(own).alias("chosen"))
     buckets = texts.groupBy("bucket").agg(F.count("*").alias("texts"))
     marks = texts.join(buckets, "bucket").where("n > 1 or texts > 1")
@@ -159,8 +159,7 @@ def _shorter_runs(contexts: DataFrame, length: int, width: int) -> DataFrame:
         contexts.withColumns({"low": low, "high": high, "cell": F.explode(F.sequence(*cell))})
         .withColumns({"near": near, "far": far})
         .select(
-            "doc_id",
-            "version",
+            "key",
             F.col("first").alias("origin"),
             (F.col("pivot") - F.col("far")).alias("first"),
             (F.col("pivot") - F.col("near")).alias("last"),
@@ -172,18 +171,16 @@ def _shorter_runs(contexts: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def repeated_ranges(spark: SparkSession, documents: DataFrame, length: int = 400) -> DataFrame:
-    """``doc_id``, ``version`` and ``ranges`` (first and last start) of every window of ``length``
-    bytes (at least 16) that also occurs elsewhere. ``documents`` has ``doc_id``, ``version`` and ``text``."""
-    same_text = ["doc_id", "version"]
+    """``key`` and ``ranges`` (first and last start) of every window of ``length`` bytes (at least 16)
+    that also occurs elsewhere. ``documents`` has ``text`` and ``key``, a different one for each row."""
     found = _refine(saved(spark, window_runs(documents, length, length // 4), "runs"))
     runs = saved(spark, found, "runs")
     settled = [runs.where("repeated")]
-    opened = runs.where("open").withColumnsRenamed({c: f"run_{c}" for c in same_text})
+    opened = runs.where("open")
     size = F.col("last") - F.col("first") + length
-    text = documents.select(*same_text, F.col("text").cast("binary").alias("bytes"))
-    linked = F.expr("doc_id <=> run_doc_id and version = run_version")
-    contexts = text.join(opened.hint("shuffle_hash"), linked).select(
-        *same_text, "first", "last", "pivot", "bucket", F.substring("bytes", F.col("first") + 1, size).alias("context")
+    text = documents.select("key", F.col("text").cast("binary").alias("bytes"))
+    contexts = text.join(opened.hint("shuffle_hash"), "key").select(
+        "key", "first", "last", "pivot", "bucket", F.substring("bytes", F.col("first") + 1, size).alias("context")
     )
     contexts = saved(spark, contexts, "contexts")
     for width in WIDTHS:
@@ -192,26 +189,23 @@ def repeated_ranges(spark: SparkSession, documents: DataFrame, length: int = 400
         settled.append(runs.where("repeated"))
         if width > 1:
             rest = runs.where("open").select(
-                F.col("doc_id").alias("run_doc_id"), F.col("version").alias("run_version"), "origin",
-                F.col("first").alias("begin"), F.col("last").alias("end"), F.col("bucket").alias("next"),
+                "key", F.col("origin").alias("first"), F.col("first").alias("begin"), F.col("last").alias("end"), F.col("bucket").alias("next"),
             )
             part = F.substring("context", F.col("begin") - F.col("first") + 1, F.col("end") - F.col("begin") + length)
-            contexts = contexts.join(rest, linked & (F.col("first") == F.col("origin"))).select(
-                *same_text, F.col("begin").alias("first"), F.col("end").alias("last"), "pivot", F.col("next").alias("bucket"), part.alias("context")
+            contexts = contexts.join(rest, ["key", "first"]).select(
+                "key", F.col("begin").alias("first"), F.col("end").alias("last"), "pivot", F.col("next").alias("bucket"), part.alias("context")
             )
-    ranges = settled[0].select(*same_text, "first", "last")
+    ranges = settled[0].select("key", "first", "last")
     for more in settled[1:]:
-        ranges = ranges.unionByName(more.select(*same_text, "first", "last"))
-    return ranges.groupBy(*same_text).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+        ranges = ranges.unionByName(more.select("key", "first", "last"))
+    return ranges.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
 
 def _with_ranges(spark: SparkSession, documents: DataFrame, length: int) -> DataFrame:
     """Each row of ``documents`` as ``row``, with its ``text`` and ``repeats``, the ranges of repeated windows in it."""
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.hash("text").alias("version"), "text")
-    ranges = repeated_ranges(spark, rows.select("doc_id", "version", "text"), length)
-    ranges = ranges.select(F.col("doc_id").alias("range_doc_id"), F.col("version").alias("range_version"), F.col("ranges").alias("repeats"))
-    linked = F.expr("doc_id <=> range_doc_id and version = range_version")
-    return rows.select("row", "doc_id", "version").join(ranges.hint("shuffle_hash"), linked, "left").select("row", "row.doc_id", "row.text", "repeats")
+    rows = with_row_keys(spark, documents)
+    ranges = repeated_ranges(spark, rows.select("key", "row.text"), length).withColumnRenamed("ranges", "repeats")
+    return rows.join(ranges.hint("shuffle_hash"), "key", "left").select("row", "row.doc_id", "row.text", "repeats")
 
 
 def cut(text: bytes, ranges: list[dict] | None, length: int) -> tuple[bytes, int]:

@@ -63,6 +63,16 @@ def test_cleaned_documents_keep_rows_and_columns(spark):
     assert got == {1: ("one ", "en"), 2: ("two", "en"), 3: ("clean", None), 4: (None, "fr"), None: ("no id", "de")}
 
 
+def test_texts_without_an_id_keep_apart(spark):
+    # Made-up texts; the first two have the same 32-bit Spark hash.
+    passage = "made up passage for the test " * 5
+    clean = "clean text number 157521 that nothing repeats, of which every byte stays where it is, from the first to the last of them all"
+    rows = [(None, passage + "11099"), (None, clean), (None, passage + "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert docs.where("doc_id is null").selectExpr("hash(text) h").distinct().count() == 2
+    assert sorted(r.text for r in repeats.without_repeats(spark, docs, 100).collect()) == ["11099", clean, "x"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.repeat_report(spark, docs).count() == 0
