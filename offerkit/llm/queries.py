@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.llm import decontaminate, html_text, neighbours, packing, quality, repeats, simhash, toxicity, url_rules
+from offerkit.llm import decontaminate, divergence, html_text, lexical, neighbours, packing, quality, repeats, simhash, suffix_tree, toxicity, url_rules
 from offerkit.sources.tables import read_table
 
 #: Which parts of the web the page crawl may use: host, path start and verdict.
@@ -71,9 +71,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(spark, read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
-def held_out(doc_id: str = "doc_id"):
-    """A quarter of all documents, by checksum of the id: no toxicity label of theirs is learned from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+def held_out(parts: int = 4):
+    """One of so many parts of all documents, by checksum of the id, that a model does not learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
 
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
@@ -91,3 +91,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return html_text.main_text(spark, read_table(spark, data_dir, "pages"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source is from that of the others in its language, and its telling words."""
+    return divergence.source_divergence(spark, read_table(spark, data_dir, "documents"), least_docs=10, top_terms=10)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learned from six sevenths of them."""
+    scores = suffix_tree.score_texts(spark, read_table(spark, data_dir, "documents"), ~held_out(7))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return lexical.rank_documents(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
