@@ -93,3 +93,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+class Scratch:
+    """Tables needed only until later ones are written: leaving the ``with`` block deletes them."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.path, self.tables = spark, fresh_dir(spark, purpose), 0
+
+    def saved(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a table of this block and read it back."""
+        self.tables += 1
+        path = os.path.join(self.path, str(self.tables))
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
