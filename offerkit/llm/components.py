@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.session import saved
+from offerkit.session import Scratch, saved
 
 
 def smallest_reachable(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -15,20 +15,20 @@ def smallest_reachable(spark: SparkSession, nodes: DataFrame, links: DataFrame)
     root of that root, so long chains shorten quickly. Steps are written to the
     work folder and repeat until nothing changes.
     """
-    links = saved(spark, links.select("a", "b"), "links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    touched = both.select(F.col("a").alias("node")).distinct()
-    roots = saved(spark, touched.withColumn("root", F.col("node")).withColumn("moved", F.lit(True)), "roots")
-    while not roots.where("moved").isEmpty():
-        offers = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy("a").agg(F.min("root").alias("offer"))
-        nearer = roots.join(offers, roots.node == offers.a).select(
-            "node", F.col("root").alias("before"), F.least("root", "offer").alias("root")
-        )
-        nearer = saved(spark, nearer, "roots")
-        jumps = nearer.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        roots = saved(
-            spark,
-            nearer.join(jumps, "root").select("node", F.col("next").alias("root"), (F.col("next") < F.col("before")).alias("moved")),
-            "roots",
-        )
-    return nodes.join(roots.select("node", "root"), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    with Scratch(spark, "components") as scratch:
+        links = scratch.saved(links.select("a", "b"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        touched = both.select(F.col("a").alias("node")).distinct()
+        roots = scratch.saved(touched.withColumn("root", F.col("node")).withColumn("moved", F.lit(True)))
+        while not roots.where("moved").isEmpty():
+            offers = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy("a").agg(F.min("root").alias("offer"))
+            nearer = roots.join(offers, roots.node == offers.a).select(
+                "node", F.col("root").alias("before"), F.least("root", "offer").alias("root")
+            )
+            nearer = scratch.saved(nearer)
+            jumps = nearer.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            roots = scratch.saved(
+                nearer.join(jumps, "root").select("node", F.col("next").alias("root"), (F.col("next") < F.col("before")).alias("moved"))
+            )
+        roots = saved(spark, roots.select("node", "root"), "roots")
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))

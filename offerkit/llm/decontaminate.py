@@ -3,22 +3,24 @@
 An item with an error budget of k edits is split into k + 1 pieces. Whatever k
 edits do, one piece stays whole (the pigeonhole principle), so exact hits of
 pieces give every place where the item can be. Myers' bit-parallel edit distance
-then verifies each place.
+then verifies each place, against stretches of whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.session import with_row_keys
-
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
+#: Items of fewer words say too little to be looked for inside other text.
+LEAST_WORDS = 3
+
 
 def normalise(text: str | None) -> str:
     """Lower case, with every stretch of white space as one space."""
@@ -31,9 +33,16 @@ def split_item(item: str, budget: int) -> list[tuple[int, str]]:
     return [(low, item[low:high]) for low, high in zip(edges, edges[1:])]
 
 
-def best_match(item: str, text: str) -> tuple[int, int]:
+def word_edge(text: str, at: int) -> bool:
+    """Whether no word of letters and digits goes on across position ``at``."""
+    return not (0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum())
+
+
+def best_match(item: str, text: str, whole_words: bool = False) -> tuple[int, int]:
     """Smallest edit distance of ``item`` to any substring of ``text``, and where the first such substring ends.
 
+    With ``whole_words``, only substrings from the start of ``text`` to a word's edge count.
+
     Myers' algorithm: one column of the distance table is held as the bits of
     two integers, so each character of the text costs a few integer operations.
     """
@@ -53,9 +62,9 @@ def best_match(item: str, text: str) -> tuple[int, int]:
             score += 1
         elif fall & top:
             score -= 1
-        rise, fall = rise << 1 & every, fall << 1 & every
+        rise, fall = (rise << 1 | whole_words) & every, fall << 1 & every
         up, down = fall | ~(vertical | rise) & every, rise & vertical
-        if score < best:
+        if score < best and (not whole_words or word_edge(text, at)):
             best, end = score, at
     return best, end
 
@@ -67,8 +76,12 @@ class ItemFinder:
         import ahocorasick
 
         self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+        self.short: dict[str, list[int]] = {}
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text, budget) in enumerate(self.items):
+        for number, (item_id, text, budget) in enumerate(self.items):
+            if len(text.split()) < LEAST_WORDS:
+                self.short.setdefault(text, []).append(item_id)
+                continue
             for offset, piece in split_item(text, budget):
                 pieces.setdefault(piece, []).append((number, offset))
         self.pieces = ahocorasick.Automaton()
@@ -78,6 +91,9 @@ class ItemFinder:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, start, end and distance of the best match of each item within its budget."""
+        whole = [(item_id, 0, len(text), 0) for item_id in self.short.get(text, ())]
+        if not len(self.pieces):
+            return whole
         tried: set[tuple[int, int]] = set()
         found: dict[int, tuple[int, int, int, int]] = {}
         for last, (size, uses) in self.pieces.iter(text):
@@ -87,23 +103,42 @@ class ItemFinder:
                 if (number, start) in tried or (number in found and found[number][3] == 0):
                     continue
                 tried.add((number, start))
-                if start >= 0 and text.startswith(item, start):
-                    found[number] = (item_id, start, start + len(item), 0)
-                    continue
-                low = max(start - budget, 0)
-                distance, end = best_match(item, text[low : start + len(item) + budget])
-                if distance <= budget and (number not in found or distance < found[number][3]):
-                    found[number] = (item_id, max(low + end - len(item), 0), low + end, distance)
-        return list(found.values())
+                end = start + len(item)
+                if start >= 0 and text.startswith(item, start) and word_edge(text, start) and word_edge(text, end):
+                    found[number] = (item_id, start, end, 0)
+                elif budget and best_match(item, text[max(start - budget, 0) : end + budget])[0] <= budget:
+                    for first in range(max(start - budget, 0), start + budget + 1):
+                        if word_edge(text, first):
+                            # One character more shows whether a word ends at the last place allowed.
+                            distance, length = best_match(item, text[first : end + budget + 1], whole_words=True)
+                            if distance <= budget and (number not in found or distance < found[number][3]):
+                                found[number] = (item_id, first, first + length, distance)
+        return [*whole, *found.values()]
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items with any text, normalised, in blocks of bounded size."""
+    block, size = [], 0
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        item = normalise(row.text)
+        if item:
+            block.append((row.item_id, item))
+            size += len(item)
+        if size > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def find_items(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """Every document that holds a benchmark item: ``doc_id``, ``item_id``, ``start``, ``end``, ``distance``.
 
     Texts are compared in lower case with white space collapsed; positions refer
-    to that form, and ``start`` is approximate when there are edits. An item may
-    differ in up to ``error_rate`` of its length. The best match of each item in
-    each document is returned once per row of ``documents``.
+    to that form. An item is found where a stretch of whole words differs from it by
+    up to ``error_rate`` of its length. Items of fewer than `LEAST_WORDS` words are
+    found only where they are the whole text. The best match of each item in each
+    document is returned once per row of ``documents``.
 
     The benchmark is taken in blocks of bounded size, one pass over the
     documents each. Null and empty texts match nothing; other columns are ignored.
@@ -125,23 +160,27 @@ def find_items(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
 
         return documents.select("doc_id", "text").mapInArrow(searched, schema)
 
-    block, size = [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        item = normalise(row.text)
-        if item:
-            block.append((row.item_id, item))
-            size += len(item)
-        if size > BLOCK_CHARS:
-            found, block, size = found.unionByName(search(block)), [], 0
-    return found.unionByName(search(block)) if block else found
+    for block in _blocks(benchmark):
+        found = found.unionByName(search(block))
+    return found
 
 
-def without_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark item was found; rows and columns stay as they are.
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+    """The rows of ``documents`` in which `find_items` finds no benchmark item; rows and columns stay as they are.
 
     Each row is judged by its own text, whatever other rows share its ``doc_id``.
+    Null and empty texts stay.
     """
-    rows = with_row_keys(spark, documents)
-    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
-    hits = find_items(spark, texts, benchmark, error_rate).select(F.col("doc_id").alias("key")).distinct()
-    return rows.join(hits, "key", "left_anti").select("row.*")
+
+    def free_of(block: list[tuple[int, str]]):
+        @F.pandas_udf("boolean")
+        def free(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            finder = ItemFinder(block, error_rate)
+            for some in texts:
+                yield some.map(lambda text: not finder.find(normalise(text)))
+
+        return free(F.coalesce("text", F.lit("")))
+
+    for block in _blocks(benchmark):
+        documents = documents.where(free_of(block))
+    return documents

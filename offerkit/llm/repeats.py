@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerkit.session import saved, with_row_keys
+from offerkit.session import Scratch, saved, with_row_keys
 
 #: Bytes hashed at once; longer texts are taken in overlapping pieces.
 BLOCK = 1 << 19
@@ -173,32 +173,32 @@ def _shorter_runs(contexts: DataFrame, length: int, width: int) -> DataFrame:
 def repeated_ranges(spark: SparkSession, documents: DataFrame, length: int = 400) -> DataFrame:
     """``key`` and ``ranges`` (first and last start) of every window of ``length`` bytes (at least 16)
     that also occurs elsewhere. ``documents`` has ``text`` and ``key``, a different one for each row."""
-    found = _refine(saved(spark, window_runs(documents, length, length // 4), "runs"))
-    runs = saved(spark, found, "runs")
-    settled = [runs.where("repeated")]
-    opened = runs.where("open")
-    size = F.col("last") - F.col("first") + length
-    text = documents.select("key", F.col("text").cast("binary").alias("bytes"))
-    contexts = text.join(opened.hint("shuffle_hash"), "key").select(
-        "key", "first", "last", "pivot", "bucket", F.substring("bytes", F.col("first") + 1, size).alias("context")
-    )
-    contexts = saved(spark, contexts, "contexts")
-    for width in WIDTHS:
-        shorter = _shorter_runs(contexts, length, width)
-        runs = saved(spark, _refine(shorter), "runs")
-        settled.append(runs.where("repeated"))
-        if width > 1:
-            rest = runs.where("open").select(
-                "key", F.col("origin").alias("first"), F.col("first").alias("begin"), F.col("last").alias("end"), F.col("bucket").alias("next"),
-            )
-            part = F.substring("context", F.col("begin") - F.col("first") + 1, F.col("end") - F.col("begin") + length)
-            contexts = contexts.join(rest, ["key", "first"]).select(
-                "key", F.col("begin").alias("first"), F.col("end").alias("last"), "pivot", F.col("next").alias("bucket"), part.alias("context")
-            )
-    ranges = settled[0].select("key", "first", "last")
-    for more in settled[1:]:
-        ranges = ranges.unionByName(more.select("key", "first", "last"))
-    return ranges.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    with Scratch(spark, "runs") as scratch:
+        with Scratch(spark, "runs") as first:
+            runs = scratch.saved(_refine(first.saved(window_runs(documents, length, length // 4))))
+        settled = [runs.where("repeated")]
+        opened = runs.where("open")
+        size = F.col("last") - F.col("first") + length
+        text = documents.select("key", F.col("text").cast("binary").alias("bytes"))
+        contexts = text.join(opened.hint("shuffle_hash"), "key").select(
+            "key", "first", "last", "pivot", "bucket", F.substring("bytes", F.col("first") + 1, size).alias("context")
+        )
+        contexts = scratch.saved(contexts)
+        for width in WIDTHS:
+            runs = scratch.saved(_refine(_shorter_runs(contexts, length, width)))
+            settled.append(runs.where("repeated"))
+            if width > 1:
+                rest = runs.where("open").select(
+                    "key", F.col("origin").alias("first"), F.col("first").alias("begin"), F.col("last").alias("end"), F.col("bucket").alias("next"),
+                )
+                part = F.substring("context", F.col("begin") - F.col("first") + 1, F.col("end") - F.col("begin") + length)
+                contexts = contexts.join(rest, ["key", "first"]).select(
+                    "key", F.col("begin").alias("first"), F.col("end").alias("last"), "pivot", F.col("next").alias("bucket"), part.alias("context")
+                )
+        ranges = settled[0].select("key", "first", "last")
+        for more in settled[1:]:
+            ranges = ranges.unionByName(more.select("key", "first", "last"))
+        return saved(spark, ranges.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "ranges")
 
 
 def _with_ranges(spark: SparkSession, documents: DataFrame, length: int) -> DataFrame:

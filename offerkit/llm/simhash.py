@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.llm.components import smallest_reachable
-from offerkit.session import saved, with_row_keys
+from offerkit.session import Scratch, saved, with_row_keys
 
 BITS = 64
 SEED = 42
@@ -88,7 +88,7 @@ def anchors(prints: np.ndarray, blocks: int, distance: int) -> tuple[np.ndarray,
     return nearest, np.concatenate(rows), np.concatenate(reached)
 
 
-def close_pairs(spark: SparkSession, prints: DataFrame, distance: int) -> DataFrame:
+def close_pairs(scratch: Scratch, prints: DataFrame, distance: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of distinct fingerprints (column ``print``, each once) at most ``distance`` bits apart.
 
     The number of blocks, and so of anchors, follows the number of fingerprints:
@@ -104,7 +104,7 @@ def close_pairs(spark: SparkSession, prints: DataFrame, distance: int) -> DataFr
             columns = [np.concatenate([nearest, reached]), np.concatenate([prints, prints[rows]]), home]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "print", "home"])
 
-    copies = saved(spark, prints.select("print").mapInArrow(dealt, "anchor long, print long, home boolean"), "anchors")
+    copies = scratch.saved(prints.select("print").mapInArrow(dealt, "anchor long, print long, home boolean"))
     home = copies.where("home").select("anchor", F.col("print").alias("a"))
     copies = copies.where("not home").select("anchor", F.col("print").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
@@ -114,11 +114,12 @@ def close_pairs(spark: SparkSession, prints: DataFrame, distance: int) -> DataFr
 def with_roots(spark: SparkSession, prints: DataFrame, node: str, distance: int) -> DataFrame:
     """``prints`` with ``root``, the smallest ``node`` reachable over links between close fingerprints."""
     classes = saved(spark, prints.groupBy("print").agg(F.min(node).alias("node")), "fingerprints")
-    pairs = close_pairs(spark, classes.select("print"), distance)
-    a = classes.select(F.col("print").alias("a"), F.col("node").alias("node_a"))
-    b = classes.select(F.col("print").alias("b"), F.col("node").alias("node_b"))
-    links = pairs.join(a, "a").join(b, "b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    roots = smallest_reachable(spark, classes.select("node"), links)
+    with Scratch(spark, "anchors") as scratch:
+        pairs = close_pairs(scratch, classes.select("print"), distance)
+        a = classes.select(F.col("print").alias("a"), F.col("node").alias("node_a"))
+        b = classes.select(F.col("print").alias("b"), F.col("node").alias("node_b"))
+        links = pairs.join(a, "a").join(b, "b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        roots = smallest_reachable(spark, classes.select("node"), links)
     return prints.join(classes.join(roots, "node", "left").select("print", "root"), "print", "left")
 
 

@@ -60,7 +60,10 @@ def test_cleaned_documents_keep_rows_and_columns(spark):
     rows = [(1, "one " + passage, "en"), (2, passage + " two", "en"), (3, "clean", None), (4, None, "fr"), (None, "no id", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repeats string")
     got = {r.doc_id: (r.text, r.repeats) for r in repeats.without_repeats(spark, docs, 100).collect()}
-    assert got == {1: ("one ", "en"), 2: ("two", "en"), 3: ("clean", None), 4: (None, "fr"), None: ("no id", "de")}
+    # The blank before the passage repeats too, since the passage holds it between its parts.
+    assert got == {1: ("one", "en"), 2: (" two", "en"), 3: ("clean", None), 4: (None, "fr"), None: ("no id", "de")}
+    digests = [hashlib.sha256((got[r[0]][0] or "").encode()).hexdigest() for r in rows]
+    assert digests == [p[3] for p in plain([r[1] for r in rows], 100)]
 
 
 def test_texts_without_an_id_keep_apart(spark):

@@ -80,14 +80,47 @@ def test_finds_exact_and_edited_items(spark):
     benchmark = spark.createDataFrame([(7, item, 1), (8, None, 1), (9, "", 1)], "item_id long, text string, doc_id long")
     found = decontaminate.find_items(spark, documents(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 7, 0), (1, 7, 4), (5, 7, 0)}
-    clean = decontaminate.without_contaminated(spark, documents(spark, texts), benchmark)
+    clean = decontaminate.without_contaminated(documents(spark, texts), benchmark)
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4]
 
 
+def test_items_are_found_in_whole_words_only():
+    """Against the distance of each item to every stretch of whole words."""
+    rng = random.Random(3)
+    words = ["yes", "a", "yesterday", "was", "fine,", "as", "far"]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, c in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, d in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+        return row[-1]
+
+    hits = 0
+    for _ in range(150):
+        text = " ".join(rng.choice(words) for _ in range(12))
+        start = rng.randrange(20)
+        item = decontaminate.normalise(text[start : start + rng.randrange(8, 40)].replace("s", rng.choice("sx"), 1))
+        budget = int(len(item) * 0.1)
+        edges = [i for i in range(len(text) + 1) if decontaminate.word_edge(text, i)]
+        best = min(distance(item, text[a:b]) for a in edges for b in edges if a <= b)
+        found = decontaminate.ItemFinder([(1, item)], 0.1).find(text)
+        if len(item.split()) < decontaminate.LEAST_WORDS:
+            assert not found
+        else:
+            assert [f[3] for f in found] == [best] * (best <= budget), (item, text)
+            assert all(distance(item, text[a:b]) == d for _, a, b, d in found)
+            hits += best <= budget
+    assert hits > 20
+    assert decontaminate.ItemFinder([(1, "yes"), (2, "a")], 0.05).find("yesterday was fine") == []
+    assert decontaminate.ItemFinder([(1, "yes")], 0.05).find("yes") == [(1, 0, 3, 0)]
+
+
 def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
     rows = [(None, "holds the made up item"), (None, "clean"), (3, "the made up item"), (3, "clean too"), (4, None)]
     benchmark = spark.createDataFrame([(1, "made up item")], "item_id long, text string")
-    clean = decontaminate.without_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    clean = decontaminate.without_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
     assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [rows[1], rows[3], rows[4]]))
 
 
