@@ -14,6 +14,10 @@ from offerkit.session import saved
 from offerkit.sources.tables import read_table
 
 
+#: Shortest repeated passage to cut: some 50 words of prose, even where words are short.
+PASSAGE_BYTES = 200
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model rejects go."""
     return toxicity.without_toxic(spark, docs, queries.toxicity_model(spark, docs, data_dir), queries.TOXIC_FROM)
@@ -25,13 +29,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Passages of 400 bytes or more that occur twice are cut from the texts."""
-    return repeats.without_repeats(spark, docs, length=400)
+    """Passages of `PASSAGE_BYTES` or more that occur twice are cut from the texts."""
+    return repeats.without_repeats(spark, docs, length=PASSAGE_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    return decontaminate.without_contaminated(spark, docs, read_table(spark, data_dir, "benchmark"), error_rate=0.05)
+    return decontaminate.without_contaminated(docs, read_table(spark, data_dir, "benchmark"), error_rate=0.05)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
