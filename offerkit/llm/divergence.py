@@ -33,15 +33,16 @@ COUNTED_TOGETHER = 16 << 20
 BLOCK_COUNTS = 60_000
 TILE_COLUMNS = 2048
 
-COUNT_SCHEMA = "lang string, source string, term string, n long, docs long"
-JOINT_SCHEMA = "lang string, source string, level long, other string, other_level long, terms long"
+#: Languages, sources and terms go by 64-bit keys until the end.
+COUNT_SCHEMA = "lang long, source long, term long, word string, n long, docs long"
+JOINT_SCHEMA = "lang long, source long, level long, other long, other_level long, terms long"
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
-    """Partial counts of each (``lang``, ``source``, ``term``): uses ``n`` and documents ``docs``."""
+    """Partial counts of each (``lang``, ``source``, ``term``): uses ``n``, documents ``docs``, and the term as ``word``."""
     table = term_table(LETTERS)
 
-    def count(groups: list[tuple[str, str]], texts: list[bytes]) -> pa.RecordBatch:
+    def count(groups: list[tuple[int, int]], texts: list[bytes]) -> pa.RecordBatch:
         """Counts over texts held together, each of the group in the same place."""
         numbers = {g: i for i, g in enumerate(dict.fromkeys(groups))}
         group = np.array([numbers[g] for g in groups])
@@ -57,12 +58,10 @@ def count_terms(documents: DataFrame) -> DataFrame:
         held = counted(text * size + number)[0]
         cells, docs = counted(group[held // size] * size + held % size)
         uses = counted(group[text] * size + number)[1]
-        terms = pa.array([data[a:b] for a, b in zip(first[example].tolist(), last[example].tolist())], pa.binary()).cast(pa.string())
-        own = pa.array(cells // size)
-        langs, sources = (pa.array([g[i] for g in numbers], pa.string()).take(own) for i in (0, 1))
-        return pa.RecordBatch.from_arrays(
-            [langs, sources, terms.take(pa.array(cells % size)), pa.array(uses), pa.array(docs)], ["lang", "source", "term", "n", "docs"]
-        )
+        words = pa.array([data[a:b] for a, b in zip(first[example].tolist(), last[example].tolist())], pa.binary()).cast(pa.string())
+        own, term = np.array(list(numbers), dtype=np.int64)[cells // size], cells % size
+        columns = [own[:, 0], own[:, 1], distinct.view(np.int64)[term], words.take(pa.array(term)), uses, docs]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "source", "term", "word", "n", "docs"])
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, texts, size = [], [], 0
@@ -124,22 +123,21 @@ def joint_tables(counts: DataFrame) -> DataFrame:
     def tables(block: pa.Table) -> pa.Table:
         sources, source = np.unique(block["source"].to_numpy(), return_inverse=True)
         held = block["term"].is_valid().to_numpy()
-        terms, term = np.unique(block["term"].to_numpy()[held], return_inverse=True)
+        terms, term = np.unique(block["term"].fill_null(0).to_numpy()[held], return_inverse=True)
         matrix = np.zeros((len(terms), len(sources)), dtype=np.int64)
         matrix[term, source[held]] = block["n"].to_numpy()[held]
         first, level, second, other_level, n = joint_levels(matrix)
-        lang = pa.array([block["lang"][0].as_py()]).take(pa.array(np.zeros(len(n), dtype=np.int64)))
-        names = pa.array(sources, pa.string())
-        columns = [lang, names.take(pa.array(first)), pa.array(level), names.take(pa.array(second)), pa.array(other_level), pa.array(n)]
-        return pa.table(columns, ["lang", "source", "level", "other", "other_level", "terms"])
+        columns = [np.full(len(n), block["lang"][0].as_py()), sources[first], level, sources[second], other_level, n]
+        return pa.table([pa.array(c) for c in columns], ["lang", "source", "level", "other", "other_level", "terms"])
 
     return counts.select("lang", "block", "source", "term", "n").groupBy("lang", "block").applyInArrow(tables, JOINT_SCHEMA)
 
 
 def _rate(count: str, total: str, terms: str) -> Column:
     """Smoothed rate of a term used ``count`` times, in whole parts of `SCALE`."""
-    whole = f"CAST({SCALE} AS DECIMAL(10, 0)) * CAST({count} + 2 AS DECIMAL(20, 0))"
-    return F.expr(f"1 + ({whole}) div greatest({total} + 2 * {terms}, 1)")
+    parts = f"greatest({total} + 2 * {terms}, 1)"
+    wide = f"(CAST({SCALE} AS DECIMAL(10, 0)) * CAST({count} + 2 AS DECIMAL(20, 0)))"
+    return F.expr(f"1 + if({count} < {2**62 // SCALE}, ({SCALE} * ({count} + 2)) div {parts}, {wide} div {parts})")
 
 
 def _divergence(p: str, q: str) -> Column:
@@ -162,24 +160,26 @@ def source_divergence(spark: SparkSession, documents: DataFrame, least_docs: int
     repeated rows count each time; other columns are ignored. Sources without terms
     take part; a language without common terms has divergence 0 throughout.
     """
-    texts = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = saved(spark, count_terms(texts).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "terms")
+    named = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    keys = [F.xxhash64("lang").alias("lang"), F.xxhash64("lang", "source").alias("source")]
+    names = named.select("lang", "source").distinct().select(*keys, F.col("lang").alias("lang_name"), F.col("source").alias("source_name"))
+    counts = saved(spark, count_terms(named.select(*keys, "text")), "terms")
     common = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
     common = saved(spark, common.select("lang", "term", "lang_n"), "terms")
-    used = saved(spark, counts.drop("docs").join(common, ["lang", "term"]), "terms")
+    used = counts.select("lang", "source", "term", "n").join(common.hint("shuffle_hash"), ["lang", "term"])
+    used = saved(spark, used.groupBy("lang", "source", "term", "lang_n").agg(F.sum("n").alias("n")), "terms")
 
     langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-    sources = sources.na.fill(0, ["total", "terms", "lang_total"])
+    sources = names.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     blocks = F.ceil(F.greatest("terms", F.lit(1)) * F.count("*").over(Window.partitionBy("lang")) / BLOCK_COUNTS).cast("int")
     sources = saved(spark, sources.withColumn("blocks", blocks), "sources")
 
-    shares = sources.groupBy("lang").agg(F.first("blocks").alias("blocks"))
-    dealt = used.join(shares, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"), "source", "term", "n")
+    shares = sources.groupBy("lang").agg(F.max("blocks").alias("blocks"))
+    dealt = used.join(shares, "lang").select("lang", F.pmod("term", "blocks").cast("int").alias("block"), "source", "term", "n")
     every = sources.select(
         "lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source",
-        F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("n"),
+        F.lit(None).cast("long").alias("term"), F.lit(0).cast("long").alias("n"),
     )
     joint = joint_tables(dealt.unionByName(every))
     own = sources.select("lang", "source", "total", "terms")
@@ -188,19 +188,25 @@ def source_divergence(spark: SparkSession, documents: DataFrame, least_docs: int
         .join(own, ["lang", "source"])
         .join(own.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total")), ["lang", "other"])
         .withColumns({"p": _rate("level", "total", "terms"), "q": _rate("other_level", "other_total", "terms")})
-        .groupBy("lang", "source", "other")
+        .groupBy("source", "other")
         .agg(F.sum(F.col("both") * _divergence("p", "q")).alias("value"))
     )
     pairs = saved(spark, priced, "pairs")
-    pairs = pairs.unionByName(pairs.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), "value"))
+    pairs = pairs.unionByName(pairs.select(F.col("other").alias("source"), F.col("source").alias("other"), "value"))
+    pairs = pairs.join(names.select(F.col("source").alias("other"), F.col("source_name").alias("item")), "other")
 
-    rates = used.join(own.join(langs.select("lang", "lang_total"), "lang"), ["lang", "source"]).withColumns(
+    rates = used.join(sources.select("source", "total", "terms", "lang_total"), "source").withColumns(
         {"p": _rate("n", "total", "terms"), "q": _rate("lang_n", "lang_total", "terms")}
     )
     telling = rates.where("p > q").select("lang", "source", "term", _divergence("p", "q").alias("value"))
+    # Equal values rank by word, so all of them are kept until the words are known.
+    telling = telling.withColumn("place", F.rank().over(Window.partitionBy("source").orderBy(F.desc("value")))).where(F.col("place") <= top_terms)
+    words = counts.select("lang", "term", F.col("word").alias("item")).join(telling.select("lang", "term").distinct(), ["lang", "term"], "left_semi")
+    telling = telling.join(words.distinct(), ["lang", "term"])
 
-    def ranked(found: DataFrame, part: str, item: str) -> DataFrame:
-        order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), item)
-        return found.select("lang", "source", F.lit(part).alias("part"), F.col(item).alias("item"), "value", F.row_number().over(order).alias("rank"))
+    def ranked(found: DataFrame, part: str) -> DataFrame:
+        order = Window.partitionBy("source").orderBy(F.desc("value"), "item")
+        placed = found.select("source", "item", "value", F.row_number().over(order).alias("rank")).join(names, "source")
+        return placed.select(F.col("lang_name").alias("lang"), F.col("source_name").alias("source"), F.lit(part).alias("part"), "item", "value", "rank")
 
-    return ranked(pairs, "pair", "other").unionByName(ranked(telling, "term", "term").where(F.col("rank") <= top_terms))
+    return ranked(pairs, "pair").unionByName(ranked(telling, "term").where(F.col("rank") <= top_terms))

@@ -174,8 +174,8 @@ def repeated_ranges(spark: SparkSession, documents: DataFrame, length: int = 400
     """``key`` and ``ranges`` (first and last start) of every window of ``length`` bytes (at least 16)
     that also occurs elsewhere. ``documents`` has ``text`` and ``key``, a different one for each row."""
     with Scratch(spark, "runs") as scratch:
-        with Scratch(spark, "runs") as first:
-            runs = scratch.saved(_refine(first.saved(window_runs(documents, length, length // 4))))
+        # Runs are found twice rather than stored: before refinement they outweigh the texts.
+        runs = scratch.saved(_refine(window_runs(documents, length, length // 4)))
         settled = [runs.where("repeated")]
         opened = runs.where("open")
         size = F.col("last") - F.col("first") + length

@@ -27,7 +27,7 @@ from offerkit.llm.terms import END_KEY, WHITE_SPACE, closed_texts, mixed, number
 from offerkit.session import fresh_dir, saved
 
 #: Text of one block, on average.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 #: Files the blocks are spread over, at most.
 MOST_BUCKETS = 50_000
@@ -47,6 +47,15 @@ def _followed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(3) + word + np.uint64(1))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all first bytes first: sorted keys and small counts then compress well."""
+    return values.reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(kind).reshape(-1)
+
+
 class Distinct:
     """The distinct keys among those at some positions."""
 
@@ -158,12 +167,12 @@ def _added_up(sent: DataFrame) -> DataFrame:
     """
 
     def add(share: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, dtype=np.uint64) for k in share["keys"].to_pylist()]
-        sums = np.concatenate([np.frombuffer(s).reshape(len(k), -1) for s, k in zip(share["sums"].to_pylist(), keys)])
+        keys = [unpacked(k.as_py(), np.uint64) for k in share["keys"]]
+        sums = np.concatenate([unpacked(s.as_py(), np.float64).reshape(len(k), -1) for s, k in zip(share["sums"], keys)])
         distinct, number = numbered(np.concatenate(keys))
         totals = np.stack([np.bincount(number, weights=column, minlength=len(distinct)) for column in sums.T], axis=1)
         edges = np.cumsum([0] + [len(k) for k in keys])
-        returned = pa.array([totals[number[a:b]].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+        returned = pa.array([packed(totals[number[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary())
         once = np.arange(len(keys)) == 0
         known, uses = once * int((totals[:, 0] > 0).sum()), once * totals[:, 0].sum()
         return pa.table([share["block"], share["kind"], share["part"], returned, pa.array(known), pa.array(uses)], ["block", "kind", "part", "sums", "known", "uses"])
@@ -194,7 +203,8 @@ def score_texts(spark: SparkSession, documents: DataFrame, may_learn: Column, le
         if replies is not None:
             for row in replies.sort_by([("kind", "ascending"), ("part", "ascending")]).to_pylist():
                 found[row["kind"]].append(row["sums"])
-        totals = {k: np.frombuffer(b"".join(parts)).reshape(-1, 2 if k in (AFTER_WORDS, AFTER_PAIRS) else 1) for k, parts in found.items()}
+        sums = {k: np.concatenate([np.zeros(0), *(unpacked(p, np.float64) for p in parts)]) for k, parts in found.items()}
+        totals = {k: s.reshape(-1, 2 if k in (AFTER_WORDS, AFTER_PAIRS) else 1) for k, s in sums.items()}
         return Tree(texts["text"].to_pylist(), texts["learned"].to_numpy(), totals, tokens, distinct, settings)
 
     def sending(step: int):
@@ -204,7 +214,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, may_learn: Column, le
                 part = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
                 edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(keys)] if len(keys) else np.zeros(1, dtype=int)
                 for a, b in zip(edges, edges[1:]):
-                    rows.append((texts["block"][0].as_py(), kind, int(part[a]), keys[a:b].tobytes(), values[a:b].tobytes()))
+                    rows.append((texts["block"][0].as_py(), kind, int(part[a]), packed(keys[a:b]), packed(values[a:b])))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
             return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["block", "kind", "part", "keys", "sums"])
