@@ -13,13 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerkit.spec import DEFAULT_SPEC, OfferSpec
+from offerkit.spec import DEFAULT_SPEC, UNKNOWN, OfferSpec
 
 FEATURES = "features"
 SCALED = "scaled_features"
 
 
-def encoding_stages(spec: OfferSpec = DEFAULT_SPEC) -> list:
+def encoding_stages(spec: OfferSpec = DEFAULT_SPEC, fills: dict | None = None) -> list:
     """Indexer, encoder, assembler and scaler for the spec's features.
 
     Categories are numbered by descending frequency, ties in code-point
@@ -27,13 +27,23 @@ def encoding_stages(spec: OfferSpec = DEFAULT_SPEC) -> list:
     the dropped last one, so it encodes as an all-zero block. Slots are
     divided by their sample deviation without centring (a constant slot
     becomes 0).
+
+    With ``fills`` (a value for each integer attribute), the first stage also fills
+    missing attributes: these with their values, categories with `UNKNOWN`. A model
+    with such a stage scores incomplete users as training would have seen them.
     """
     spec.check()
     cats = list(spec.categories)
     # Category values become non-empty keys ('=' + value) so that an empty
     # string is an ordinary category; the shared prefix keeps their order.
     keys = ", ".join(f"concat('=', `{c}`) AS `{c}_key`" for c in cats)
-    keyer = SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__")
+    if fills is None:
+        rows = "__THIS__"
+    else:
+        values = {c: f"'{UNKNOWN}'" for c in cats} | {c: repr(fills[c]) for c in spec.integers if c in fills}
+        filled = ", ".join(f"coalesce(`{c}`, {v}) AS `{c}`" for c, v in values.items())
+        rows = f"(SELECT * EXCEPT ({', '.join(f'`{c}`' for c in values)}), {filled} FROM __THIS__)"
+    keyer = SQLTransformer(statement=f"SELECT *, {keys} FROM {rows}")
     indexer = StringIndexer(
         inputCols=[f"{c}_key" for c in cats],
         outputCols=[f"{c}_index" for c in cats],

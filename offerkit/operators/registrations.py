@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.functions.ids import coerce_user_id
-from offerkit.operators.messages import MESSAGE_KEY, distinct_messages, spread, with_envelope
+from offerkit.operators.messages import MESSAGE_KEY, decode_messages, distinct_messages, spread, with_envelope
 from offerkit.spec import CATEGORY_COLUMNS, REGISTRATION_FIELDS
 
 REGISTRATION_COLUMNS = ["partition", "offset", "timestamp", "user_id", *REGISTRATION_FIELDS]
@@ -45,6 +45,16 @@ def first_registration_per_user(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_incomplete_registration_per_user(log: DataFrame) -> DataFrame:
+    """The latest message of each user who never sent a complete registration, with the
+    number of missing fields. Messages without a usable id belong to nobody."""
+    messages = decode_messages(spread(log.select(*MESSAGE_KEY, "timestamp", "value"))).where(F.col("user_id").isNotNull())
+    order = F.struct("timestamp", "partition", "offset", *REGISTRATION_FIELDS)
+    users = messages.groupBy("user_id").agg(F.max(order).alias("r"), F.count_if(F.col("reason").isNull()).alias("complete"))
+    missing = sum(F.col(f"r.{c}").isNull().cast("int") for c in REGISTRATION_FIELDS)
+    return users.where("complete = 0").select("user_id", "r.*", missing.alias("missing"))
+
+
 def top_registering_users(valid: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` users with the most distinct valid messages, ranked, with their share."""
     per_user = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerkit.spec import CATEGORY_COLUMNS, FUNCTION_LABELS, NUMERIC_COLUMNS
+from offerkit.spec import CATEGORY_COLUMNS, FUNCTION_LABELS, NUMERIC_COLUMNS, UNKNOWN
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -113,7 +113,7 @@ def impute_numeric_means(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return impute_means(df, fill_values(df, numeric_means(df, columns)))
 
 
-def fill_unknown_categories(df: DataFrame, columns=CATEGORY_COLUMNS, value: str = "Unknown") -> DataFrame:
+def fill_unknown_categories(df: DataFrame, columns=CATEGORY_COLUMNS, value: str = UNKNOWN) -> DataFrame:
     """Null category values become ``value``; empty strings and case are kept."""
     return df.fillna(value, subset=[c for c in columns if c in df.columns])
 

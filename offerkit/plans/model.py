@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.operators.features import SCALED, encoding_stages
@@ -69,17 +69,20 @@ def classifier(label: str, t: TreeSettings) -> GBTClassifier:
 
 
 def heads(spec: OfferSpec = DEFAULT_SPEC) -> list:
-    out = [regressor(t, p, spec.regressor) for t, p in spec.regression_heads.items()]
-    out += [classifier(label, spec.classifier) for label in spec.labels]
+    out = [regressor(t, p, spec.settings(t)) for t, p in spec.regression_heads.items()]
+    out += [classifier(label, spec.settings(label)) for label in spec.labels]
     return out
 
 
 class PreparedTraining:
-    """The training table split by id, filled from the train split and labelled."""
+    """The training table split by id, filled from the train split and labelled.
 
-    def __init__(self, users: DataFrame, spec: OfferSpec = DEFAULT_SPEC, seed: int = 42, train_share: float = 0.8):
+    ``side``, a column of 'train' and 'test', replaces the usual split."""
+
+    def __init__(self, users: DataFrame, spec: OfferSpec = DEFAULT_SPEC, seed: int = 42, train_share: float = 0.8,
+                 side: Column | None = None):
         self.spec = spec
-        split = users.withColumn("split", keyed_split(F.col(spec.id_column), seed, train_share))
+        split = users.withColumn("split", keyed_split(F.col(spec.id_column), seed, train_share) if side is None else side)
         train_raw = split.where(F.col("split") == "train")
         self.fills = fill_values(users, numeric_means(train_raw, NUMERIC_COLUMNS))
         filled = fill_unknown_categories(impute_means(split, self.fills), spec.categories)
@@ -88,15 +91,14 @@ class PreparedTraining:
         self.test = self.table.where(F.col("split") == "test")
 
 
-def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> PipelineModel:
-    """Fit encoder and eight heads on the (filled, labelled) training rows.
+def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> list:
+    """Fit independent ``estimators`` on training rows that are encoded once, several at a time.
 
     Each boosting run checkpoints its running predictions every 10 trees
     (when the session names a checkpoint folder), so a lost executor late in
     a fit recomputes from the last checkpoint rather than from the first tree.
     """
     ensure_rdd_checkpoint_dir(train.sparkSession)
-    encoder = Pipeline(stages=encoding_stages(spec)).fit(train)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
     rows = train.count()
     # Tree fitting runs several small jobs per iteration, so small partitions cost
@@ -111,12 +113,18 @@ def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelis
     )
     try:
         encoded.count()
-        estimators = heads(spec)
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
-            fitted = list(pool.map(lambda est: est.fit(encoded), estimators))
+            return list(pool.map(lambda est: est.fit(encoded), estimators))
     finally:
         encoded.unpersist()
-    return PipelineModel(stages=list(encoder.stages) + fitted)
+
+
+def fit_offer_model(train: DataFrame, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8, fills: dict | None = None) -> PipelineModel:
+    """Fit encoder and eight heads on the (filled, labelled) training rows.
+
+    With ``fills``, those used for these rows, the model fills missing attributes itself."""
+    encoder = Pipeline(stages=encoding_stages(spec, fills)).fit(train)
+    return PipelineModel(stages=list(encoder.stages) + fit_heads(encoder, train, heads(spec), spec, parallelism))
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -11,9 +11,9 @@ from offerkit.functions.ids import clean_user_key
 from offerkit.functions.store_values import parse_store
 from offerkit.operators import offers as O
 from offerkit.operators.messages import valid_registrations_fast, validate_registrations
-from offerkit.operators.registrations import latest_registration_per_user
+from offerkit.operators.registrations import latest_incomplete_registration_per_user, latest_registration_per_user
 from offerkit.plans.registrations import saved_with_drops
-from offerkit.plans.training import offer_model
+from offerkit.plans.training import offer_model, train_offer_model
 from offerkit.session import fresh_dir, saved
 from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.store import MESSAGE_ORDER, OfferStore, store_offers
@@ -100,8 +100,8 @@ def encode_offer_key_values(spark: SparkSession, data_dir: str, at: int = 177500
 
 
 def migrate_offer_store_values(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Stored offers of both forms as typed columns; the store is rewritten as JSON
-    (a new version under ``store_root``). Values that cannot be read as an offer
+    """Stored offers of both forms as typed columns; a store under ``store_root``
+    gets them as JSON. Values that cannot be read as an offer
     stay in the store as they are; in the result their columns are null."""
     dump = _t(spark, data_dir, "offer_store")
     parsed = parse_store(dump)
@@ -147,11 +147,11 @@ def evaluate_function_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge scored offers into a new version of the store; the latest message per user wins."""
+    """Merge scored offers into the store; the latest message per user wins."""
     store = OfferStore(spark, fresh_dir(spark, "offer_store"))
     store.seed(_t(spark, data_dir, "offer_store"))
-    version = store.upsert(_t(spark, data_dir, "scored_batches"))
-    return store_offers(store.read(version))
+    store.upsert(_t(spark, data_dir, "scored_batches"))
+    return store_offers(store.read())
 
 
 def append_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +204,9 @@ def describe_requested_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_current_offers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Rescore every user's latest valid registration with the model of the present
-    training table and replace their current offer, in the store under ``store_root``."""
+    """Retrain the offer model, rescore every user's latest valid registration with it and
+    replace their current offer, in the store under ``store_root``."""
+    train_offer_model(spark, data_dir)
     model = offer_model(spark, data_dir)
     latest = latest_registration_per_user(valid_registrations_fast(_t(spark, data_dir, "registration_log")))
     message = [F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE_ORDER]
@@ -214,3 +215,19 @@ def rescore_current_offers(spark: SparkSession, data_dir: str, store_root: str |
     store.seed(_t(spark, data_dir, "offer_store"))
     store.upsert(scored, replaces=True)
     return scored.select("user_id", *PREDICTION_COLUMNS)
+
+
+def score_incomplete_registrations(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """An offer for every user whose sign-ups all lacked something, set in the store under ``store_root``.
+
+    The user's latest message is scored; the model fills what is missing as it did in
+    training. ``filled`` counts those fields."""
+    model = offer_model(spark, data_dir)
+    latest = latest_incomplete_registration_per_user(_t(spark, data_dir, "registration_log"))
+    message = [F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE_ORDER]
+    scored = model.transform(latest).select("user_id", *message, F.col("missing").alias("filled"), *PREDICTION_COLUMNS)
+    scored = saved(spark, scored, "incomplete_registrations")
+    store = OfferStore(spark, store_root or fresh_dir(spark, "offer_store"))
+    store.seed(_t(spark, data_dir, "offer_store"))
+    store.upsert(scored)
+    return scored.drop("msg_timestamp")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from offerkit.plans.training import offer_model
 from offerkit.session import fresh_dir, path_exists
 from offerkit.sinks.history import OfferHistory
+from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore
-from offerkit.sinks.versioned import VersionedTable
 from offerkit.sources.tables import read_table, table_path
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
@@ -103,7 +103,7 @@ def land_registration_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_registration_per_user_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first valid registration, kept as streaming state."""
     root = fresh_dir(spark, "first_registration")
-    table = VersionedTable(spark, os.path.join(root, "table"), S.FIRST_SCHEMA, ["user_id"])
+    table = KeyedTable(spark, os.path.join(root, "table"), S.FIRST_SCHEMA, ["user_id"])
     S.await_all(S.first_registration_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
     return table.read()
 
@@ -111,7 +111,7 @@ def first_registration_per_user_stream(spark: SparkSession, data_dir: str) -> Da
 def signups_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sign-ups and distinct users per hour of broker time, as a running stream."""
     root = fresh_dir(spark, "signups_per_hour")
-    table = VersionedTable(spark, os.path.join(root, "table"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
+    table = KeyedTable(spark, os.path.join(root, "table"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
     S.await_all(S.hourly_signups_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
     return S.hourly_from_state(table)
 
@@ -119,7 +119,7 @@ def signups_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def signups_per_hour_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sign-ups per hour of device time, late rows beyond a 2-hour watermark dropped."""
     root = fresh_dir(spark, "signups_event_time")
-    table = VersionedTable(spark, os.path.join(root, "table"), S.EVENT_TIME_SCHEMA, ["window_start"])
+    table = KeyedTable(spark, os.path.join(root, "table"), S.EVENT_TIME_SCHEMA, ["window_start"])
     S.await_all(S.event_time_hourly_stream(_topic(spark, data_dir), table, os.path.join(root, "checkpoint")))
     return table.read()
 

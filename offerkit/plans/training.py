@@ -151,7 +151,7 @@ def train_offer_model_job(spark: SparkSession, input_path: str, model_path: str,
     summary = T.profile_summary(users).persist()
     nulls.count(), summary.count()
     prepared = PreparedTraining(users, spec)
-    model = fit_offer_model(prepared.train, spec)
+    model = fit_offer_model(prepared.train, spec, fills=prepared.fills)
     save_model(model, model_path)
     # The profile of the data the model was fitted on is kept inside the
     # model folder (ignored when loading), so replacing the model replaces it.

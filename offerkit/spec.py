@@ -15,6 +15,9 @@ CATEGORY_COLUMNS = (
     "child_smartphone_brand",
 )
 
+# What a missing category counts as.
+UNKNOWN = "Unknown"
+
 # Integer attributes appended after the one-hot blocks.
 INTEGER_FEATURES = ("is_organic", "child_age")
 
@@ -89,6 +92,12 @@ class OfferSpec:
     labels: dict = field(default_factory=lambda: dict(FUNCTION_LABELS))
     regressor: TreeSettings = TreeSettings(max_depth=6)
     classifier: TreeSettings = TreeSettings(max_depth=5)
+    #: Settings of single heads, by target or label, in place of those above.
+    tuned: dict = field(default_factory=dict)
+
+    def settings(self, target: str) -> TreeSettings:
+        """The tree settings of one head."""
+        return self.tuned.get(target, self.regressor if target in self.regression_heads else self.classifier)
 
     def feature_columns(self) -> tuple:
         return tuple(self.categories) + tuple(self.integers)

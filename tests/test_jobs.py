@@ -9,13 +9,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from offerkit.functions.store_values import parse_store
-from offerkit.operators.messages import validate_registrations
+from offerkit.operators.messages import coerce_user_ids, decode_registration_payloads, validate_registrations
 from offerkit.operators.offers import latest_scored_per_user
 from offerkit.operators.registrations import latest_registration_per_user
 from offerkit.plans import offers, registrations, training
 from offerkit.plans.model import PreparedTraining
+from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore, store_offers
-from offerkit.sinks.versioned import VersionedTable
 from offerkit.spec import FUNCTION_PREDICTIONS, PREDICTION_COLUMNS, REGISTRATION_FIELDS
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
@@ -62,6 +62,29 @@ def test_rescore_one_row_per_user_and_store_written(spark, small_dir):
         assert all(stored[str(row["user_id"])][c] == row[c] for c in PREDICTION_COLUMNS)
 
 
+def test_incomplete_sign_ups_get_an_offer(spark, small_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="incomplete-"), "store")
+    out = offers.score_incomplete_registrations(spark, small_dir, root)
+    log = _read(spark, small_dir, "registration_log")
+    ids = coerce_user_ids(log).where("user_id is not null")
+    complete = validate_registrations(log).select("user_id").distinct()
+    wanted = ids.join(complete, "user_id", "left_anti").select("user_id").distinct()
+    rows = {r.user_id: r for r in out.collect()}
+    assert set(rows) == {r.user_id for r in wanted.collect()} and len(rows) == out.count() > 0
+    # The last message by broker time, and what its payload lacks.
+    fields = decode_registration_payloads(log).join(log.select("partition", "offset", "timestamp").distinct(), ["partition", "offset"])
+    last = {}
+    for r in fields.join(ids.select("partition", "offset", "user_id"), ["partition", "offset"]).collect():
+        if r.user_id in rows and (r.timestamp, r.partition, r.offset) >= last.get(r.user_id, (r.timestamp, r.partition, r.offset))[:3]:
+            last[r.user_id] = (r.timestamp, r.partition, r.offset, sum(r[c] is None for c in REGISTRATION_FIELDS))
+    assert {u: (r.msg_partition, r.msg_offset, r.filled) for u, r in rows.items()} == {u: v[1:] for u, v in last.items()}
+    assert all(r[c] in (0.0, 1.0) for r in rows.values() for c in FUNCTION_PREDICTIONS)
+    stored = {r.key: r for r in OfferStore(spark, root).read().collect()}
+    assert all(json.loads(stored[str(u)].value)["predicted_cost"] == r.predicted_cost for u, r in rows.items())
+    others = {r.key: r.value for r in _read(spark, small_dir, "offer_store").collect() if r.key not in {str(u) for u in rows}}
+    assert others == {k: r.value for k, r in stored.items() if k in others}
+
+
 def test_dropped_messages_are_counted_and_set_aside(spark, small_dir):
     drops = Observation()
     valid = registrations.validate_registrations(spark, small_dir, drops)
@@ -145,7 +168,7 @@ def test_event_time_watermark_drops_late_rows(spark):
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
     root = tempfile.mkdtemp(prefix="evt-run-")
-    table = VersionedTable(spark, os.path.join(root, "t"), S.EVENT_TIME_SCHEMA, ["window_start"])
+    table = KeyedTable(spark, os.path.join(root, "t"), S.EVENT_TIME_SCHEMA, ["window_start"])
     S.await_all(S.event_time_hourly_stream(read_files(spark, src + "/*", TOPIC_SCHEMA, 1), table, os.path.join(root, "c")))
     got = {r["window_start"]: r["registrations"] for r in table.read().collect()}
     assert got == {base: 2, base + 5 * h: 1, base + 6 * h: 2, base + 12 * h: 1}

@@ -3,16 +3,18 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerkit.functions import text
 from offerkit.operators import offers as O
 from offerkit.sinks.history import OfferHistory
+from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore, store_offers
-from offerkit.sinks.versioned import VersionedTable
 from offerkit.spec import PREDICTION_COLUMNS
 
 CATALOG = [
@@ -79,13 +81,13 @@ def test_store_last_message_wins_and_repeat_is_noop(spark):
     late = scored_rows(spark, [(2, 1, 0, 5, 10, 2.0, 1.0, 0.0), (2, 7, 0, 6, 10, 3.0, 0.0, 0.0)])
     early = scored_rows(spark, [(3, 1, 1, 1, 5, 1.0, 0.0, 0.0)])
     store.upsert(late)
-    v = store.upsert(early)  # an older message arriving later must not win
-    first = {r["key"]: r for r in store_offers(store.read(v)).collect()}
+    store.upsert(early)  # an older message arriving later must not win
+    first = {r["key"]: r for r in store_offers(store.read()).collect()}
     assert first["1"]["predicted_cost"] == 2.0 and first["7"]["predicted_cost"] == 3.0
     assert {r["key"] for r in store.read().collect()} == {"1", "7", "lock:x"}
-    v2 = store.upsert(late)
-    again = sorted((r["key"], r["value"]) for r in store.read(v2).collect())
-    assert again == sorted((r["key"], r["value"]) for r in store.read(v).collect())
+    before = sorted((r["key"], r["value"]) for r in store.read().collect())
+    store.upsert(late)
+    assert sorted((r["key"], r["value"]) for r in store.read().collect()) == before
 
 
 def test_history_appends_each_batch_once(spark):
@@ -133,23 +135,30 @@ def test_preview_and_stamp(spark):
     assert row["_inserted_datetime"] == dt.datetime(2026, 4, 1) and row["inserted_datetime"] == 1775001600
 
 
-def test_store_skips_a_version_left_by_a_failed_write(spark):
-    root = tempfile.mkdtemp(prefix="store-test-")
-    store = OfferStore(spark, os.path.join(root, "s"))
-    store.seed(spark.createDataFrame([("1", '{"user_id": 1}')], "key string, value string"))
-    # A folder without _SUCCESS, as a failed write leaves it (made up for the test).
-    os.makedirs(store.version_path(2))
-    v = store.upsert(scored_rows(spark, [(1, 1, 0, 1, 0, 5.0, 0.0, 0.0)]))
-    assert v == 3 and store.current_version() == 3
-    assert store_offers(store.read()).first()["predicted_cost"] == 5.0
-
-
-def test_store_writes_only_the_rows_of_a_batch(spark):
-    store = OfferStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-test-"), "s"))
-    store.seed(spark.createDataFrame([(str(i), "{}") for i in range(50)], "key string, value string"))
-    v = store.upsert(scored_rows(spark, [(1, 3, 0, 1, 0, 1.0, 1.0, 0.0), (1, 99, 0, 2, 0, 2.0, 0.0, 0.0)]))
-    assert {r.key for r in spark.read.parquet(store.version_path(v)).collect()} == {"3", "99"}
-    assert sorted(r.key for r in store.read().collect()) == sorted([str(i) for i in range(50)] + ["99"])
+def test_store_rewrites_and_reads_only_touched_buckets(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-test-"), "s")
+    store = OfferStore(spark, root, buckets=16)
+    store.seed(spark.createDataFrame([(str(i), "{}") for i in range(200)], "key string, value string"))
+    files = lambda: {os.path.relpath(os.path.join(d, f), root) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+    before = files()
+    store.upsert(scored_rows(spark, [(1, 3, 0, 1, 0, 1.0, 1.0, 0.0), (1, 999, 0, 2, 0, 2.0, 0.0, 0.0)]))
+    rewritten = {os.path.dirname(f) for f in before ^ files()}
+    assert 1 <= len(rewritten) <= 2 and len({os.path.dirname(f) for f in before}) == 16
+    assert sorted(r.key for r in store.read().collect()) == sorted([str(i) for i in range(200)] + ["999"])
+    found = store.lookup(spark.createDataFrame([("3",), ("999",), ("none",)], "key string"))
+    assert {r.key for r in found.collect()} == {"3", "999"}
+    assert "PartitionFilters: [bucket#" in found._jdf.queryExecution().toString()
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark):
+    schema = T.StructType().add("k", "long").add("n", "long")
+    table = KeyedTable(spark, os.path.join(tempfile.mkdtemp(prefix="keyed-test-"), "t"), schema, ["k"], buckets=4)
+    table.merge(spark.range(20).selectExpr("id AS k", "0L AS n"))
+    # Made to fail for one row, after others may have been written.
+    broken = spark.range(20).selectExpr("id AS k", "if(id = 13, cast(raise_error('stopped') AS bigint), 1L) AS n")
+    with pytest.raises(Exception):
+        table.merge(broken)
+    assert {(r.k, r.n) for r in table.read().collect()} == {(i, 0) for i in range(20)}
 
 
 def test_rescored_offer_yields_only_to_newer_messages(spark):
@@ -167,19 +176,17 @@ def test_rescored_offer_yields_only_to_newer_messages(spark):
     assert cost() == 4.0
 
 
-def test_snapshots_keep_the_table_and_drop_what_they_replace(spark):
-    import pytest
-
-    root = os.path.join(tempfile.mkdtemp(prefix="versions-test-"), "t")
-    table = VersionedTable(spark, root, T.StructType().add("k", "long").add("n", "long"), ["k"])
-    for n in range(1, 21):
-        table.append(spark.createDataFrame([(n % 3, n)], "k long, n long").coalesce(1))
-        assert max(r.n for r in table.read().collect()) == n
-    assert {(r.k, r.n) for r in table.read().collect()} == {(2, 20), (0, 18), (1, 19)}
-    assert len([f for f in os.listdir(root) if f.startswith("snapshot")]) == 2
-    assert not os.path.exists(table.version_path(1))
-    with pytest.raises(LookupError):
-        table.read(1)
+def test_keyed_table_equals_last_write_per_key(spark):
+    rng = random.Random(5)
+    schema = T.StructType().add("k", "long").add("n", "long")
+    table = KeyedTable(spark, os.path.join(tempfile.mkdtemp(prefix="keyed-test-"), "t"), schema, ["k"], buckets=5)
+    assert table.read().count() == table.lookup(spark.range(3).selectExpr("id AS k")).count() == 0
+    want = {}
+    for n in range(6):
+        rows = {rng.randrange(12): n for _ in range(rng.randrange(5))}
+        want |= rows
+        table.merge(spark.createDataFrame(list(rows.items()), schema))
+        assert {r.k: r.n for r in table.read().collect()} == want
 
 
 def test_live_sinks_write_current_offers_and_history(spark, monkeypatch):

@@ -12,8 +12,8 @@ from offerkit.operators.registrations import first_registration_per_user
 from offerkit.plans.model import PreparedTraining, fit_offer_model
 from offerkit.plans.offers import score_valid
 from offerkit.sinks.history import OfferHistory
+from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore, store_offers
-from offerkit.sinks.versioned import VersionedTable
 from offerkit.spec import DEFAULT_SPEC, TreeSettings
 from offerkit.streaming import offers as S
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
@@ -98,7 +98,7 @@ def test_first_registration_stream_equals_batch(spark, parts):
     log, paths = parts
     src = stage_files(paths, 3)
     root = tempfile.mkdtemp(prefix="stream-run-")
-    table = VersionedTable(spark, os.path.join(root, "t"), S.FIRST_SCHEMA, ["user_id"])
+    table = KeyedTable(spark, os.path.join(root, "t"), S.FIRST_SCHEMA, ["user_id"])
     ckpt = os.path.join(root, "ckpt")
     S.await_all(S.first_registration_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
     expected = first_registration_per_user(validate_registrations(log))
@@ -132,7 +132,7 @@ def test_hourly_counts_equal_batch_across_restart(spark, parts):
     log, paths = parts
     src = stage_files(paths, 1)
     root = tempfile.mkdtemp(prefix="stream-run-")
-    table = VersionedTable(spark, os.path.join(root, "t"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
+    table = KeyedTable(spark, os.path.join(root, "t"), S.HOURLY_SCHEMA, ["window_start", "user_id"])
     ckpt = os.path.join(root, "ckpt")
     S.await_all(S.hourly_signups_stream(read_files(spark, src, TOPIC_SCHEMA, 1), table, ckpt))
     add_files(src, paths, 1)
