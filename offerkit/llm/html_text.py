@@ -27,10 +27,12 @@ BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 APART = BOILERPLATE_TAGS - {"form"}
 #: Share of a page's running text from which a form, or a container with a boilerplate name, stands around the page.
 PAGE_WIDE_FORM, PAGE_WIDE = 0.5, 0.9
-#: One class, id or role made up of nothing but such words: ``cookie-banner``, but not ``has-sidebar``.
+#: Names of boilerplate: ``comment-list`` and ``cookie-bar``, but not ``has-sidebar`` or the state ``comments-open``.
 BOILERPLATE_NAME = re.compile(
-    r"(?:site(?=[-_]))?(?:(?:^|[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|side-?bar|widget|cookies?|consent|"
-    r"notice|alert|popup|modal|comments?|discussion|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search)(?=$|[-_]))+",
+    r"(?:site[-_]?)?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav(?:bar|igation)?|menu|breadcrumbs?|header|footer|side-?bar|widgets?|cookies?|consent|notice|alert|popup|"
+    r"modal|comments?|discussion|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search)"
+    r"(?:[-_](?!(?:open|closed|on|off|enabled|disabled)$)[\w-]*)?"
+    r"|(?:user|reader|visitor|post|article|entry|page)[-_](?:ads?|comments?|discussion|share|sidebar|nav(?:bar|igation)?|footer|widgets?)(?:[-_][\w-]*)?",
     re.I,
 )
 #: Tags that declare a page's content. They and the page itself are never boilerplate by name.
@@ -117,7 +119,9 @@ def read_page(page: str) -> tuple[list[Box], list[tuple[int, bool, str]]]:
                 siblings, bounds = ENDS_SIBLING[tag]
                 close(siblings, lambda t: t not in bounds)
             names = " ".join(n[1] or n[2] or n[3] for n in NAMES.findall(found[3])).split()
-            boilerplate = tag in BOILERPLATE_TAGS or (tag not in WHOLE and any(map(BOILERPLATE_NAME.fullmatch, names)))
+            # The header of an article holds its headline and lead.
+            headline = tag == "header" and any(t == "article" for t, _ in stack)
+            boilerplate = not headline and (tag in BOILERPLATE_TAGS or (tag not in WHOLE and any(map(BOILERPLATE_NAME.fullmatch, names))))
             above = stack[-1][1]
             if tag in CONTAINERS or boilerplate:
                 step = ".".join([tag, *sorted(re.sub(r"\d+", "#", n).lower() for n in names)])

@@ -123,7 +123,7 @@ def classify(spark: SparkSession, documents: DataFrame, sample_rows: int = 4000,
         return spark.createDataFrame([], "doc_id long, score double, keep boolean")
     quality = labeller_model(counts)
     picked = F.broadcast(ballots.orderBy(F.xxhash64("doc_id")).limit(sample_rows).dropDuplicates(["doc_id"]))
-    sample = documents.select("doc_id", "text").join(picked, "doc_id").select("text", "votes").toArrow().to_pydict()
+    sample = documents.select("doc_id", "text").join(picked, "doc_id").select("text", "votes").limit(sample_rows).toArrow().to_pydict()
     weights = fit_scorer([t or "" for t in sample["text"]], [quality[tuple(v)] for v in sample["votes"]])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,8 +188,8 @@ def train(
 ) -> ToxicityModel:
     """Learn from labelled documents that ``may_learn`` allows (a condition on ``doc_id``).
 
-    At most ``most_toxic`` and ``most_clean`` documents are used, picked by a hash
-    of their id; the model itself is small and goes through Spark's driver.
+    At most ``most_toxic`` and ``most_clean`` ids are used, picked by a hash, and no
+    more rows than that in all, also where rows share an id; the model itself is small and goes through Spark's driver.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & may_learn).select("doc_id", "toxic").distinct()
     picked = [
@@ -197,7 +197,7 @@ def train(
         for value, most in ((1, most_toxic), (0, most_clean))
     ]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow().to_pydict()
+    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").limit(most_toxic + most_clean).toArrow().to_pydict()
     return learn([t or "" for t in rows["text"]], rows["toxic"])
 
 

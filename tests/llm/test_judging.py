@@ -121,3 +121,19 @@ def test_nothing_of_an_article_is_left_out():
     for page in (f"<body><article>{inner}</article>", f"<body><nav>N</nav><div>{inner}</div>", f"<body><div>{inner}</div><a href='/'>A</a>"):
         path = html_text.propose(page)[0]
         assert html_text.extract(page, path).startswith(f"Head lead {said * 5} quoted")
+
+
+def test_usual_names_of_comments_adverts_and_notices():
+    said = "Made up running text of a page. " * 3
+    names = "comment-list comments-area user-comments reader-comments post-comments widget-area ad-slot cookie-bar newsletter-signup sidebar site-header"
+    for name in names.split():
+        page = f"<body><div class='text'><p>{said}</p></div><div class='{name}'><p>Something else.</p></div></body>"
+        assert html_text.extract(page, html_text.propose(page)[0]) == said.strip(), name
+    for name in "has-sidebar with-ads comments-open navy-blue-text post-header".split():
+        page = f"<body><div><p>{said}</p><div class='{name}'>Last words.</div></div><nav>N</nav></body>"
+        assert html_text.extract(page, html_text.propose(page)[0]) == said + "Last words.", name
+
+
+def test_an_article_keeps_its_own_header():
+    page = "<header>Site</header><article><header><h1>Head</h1><p>Lead.</p></header><p>Text of the page.</p><footer>F</footer></article>"
+    assert html_text.extract(page, html_text.propose(page)[0]) == "Head Lead. Text of the page."
