@@ -108,6 +108,17 @@ def with_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def _as_written(field: str, message: str) -> Column:
+    """A text field's value; a JSON number as it stands in the message.
+
+    Parsing turns ``1e3`` into ``1000.0``. Only values of that look are searched for in
+    the message again; a JSON string of the same look has a quote where the number would be."""
+    value = F.col(field)
+    parsed_number = value.contains(".") & value.rlike(r"\A-?\d+\.\d+(E-?\d+)?\z")
+    literal = F.regexp_extract(message, rf'"{field}\\?"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    return F.when(parsed_number & (literal != ""), literal).otherwise(value)
+
+
 def with_payload_fields(df: DataFrame) -> DataFrame:
     """Parse ``payload`` into ``user_id_text``, the nine fields and ``event_time``.
 
@@ -120,8 +131,9 @@ def with_payload_fields(df: DataFrame) -> DataFrame:
         "*",
         F.inline(F.array(F.from_json(F.col("payload"), PAYLOAD_SCHEMA_WITH_CORRUPT, _JSON_OPTIONS))),
     )
+    message = "text" if "text" in df.columns else "payload"
     is_object = F.coalesce(_is_json_object(F.col("payload"), F.col(CORRUPT)), F.lit(False))
-    fields = [F.when(is_object, F.col(c)).alias(c) for c in REGISTRATION_FIELDS]
+    fields = [F.when(is_object, F.col(c) if c in INT_FIELDS else _as_written(c, message)).alias(c) for c in REGISTRATION_FIELDS]
     state = (
         F.when(F.col("envelope_state") == "malformed", F.lit("malformed"))
         .when(~is_object, F.lit("no_payload"))
@@ -130,7 +142,7 @@ def with_payload_fields(df: DataFrame) -> DataFrame:
     keep = [F.col(f"__in_{c}").alias(c) if c in clash else F.col(c) for c in df.columns]
     return parsed.select(
         *keep,
-        F.when(is_object, F.col("user_id")).alias("user_id_text"),
+        F.when(is_object, _as_written("user_id", message)).alias("user_id_text"),
         *fields,
         F.when(
             is_object & F.col("timestamp").rlike(HAS_OFFSET), F.try_to_timestamp(F.col("timestamp"), F.lit(EVENT_TIME_FORMAT))

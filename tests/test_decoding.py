@@ -268,3 +268,17 @@ def test_event_time_offsets(spark):
     rows = spark.createDataFrame([("ok", '{"timestamp": "%s"}' % t) for t in times], "envelope_state string, payload string")
     hours = [r[0] for r in with_payload_fields(rows).select(F.date_format("event_time", "HH:mm")).collect()]
     assert hours == ["07:00", "07:00", "07:00", None]
+
+
+def test_numbers_keep_their_literal_text(spark):
+    rows = []
+    for literal in ("1e3", "1E+2", "-0.50", "3.7", "12345678901234567890", "7"):
+        text = json.dumps({"payload": with_(user_id="ID", child_smartphone_brand="9.50", smartphone_brand="ID")}).replace('"ID"', literal)
+        nested = json.dumps({"payload": json.dumps(with_(user_id="ID")).replace('"ID"', literal)})
+        rows += [(text, literal), (nested, literal)]
+    sent = spark.createDataFrame([(bytearray(t.encode()), "t", 0, i, T0, 0, None) for i, (t, _) in enumerate(rows)],
+                                 "value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary")
+    got = {r.offset: r for r in messages.decode_registration_payloads(sent).collect()}
+    assert [got[i].user_id_text for i in range(len(rows))] == [literal for _, literal in rows]
+    assert all(r.child_smartphone_brand in ("9.50", "acme") for r in got.values())
+    assert [got[i].smartphone_brand for i in range(0, len(rows), 2)] == [literal for _, literal in rows[::2]]
