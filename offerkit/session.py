@@ -68,14 +68,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
 
 
-def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+def saved(spark: SparkSession, df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the work folder and read it back.
 
     Cuts lineage with files every executor can reach, so a lost executor costs
     no more than its running tasks and costly steps run once.
     """
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -85,7 +85,7 @@ def with_row_keys(spark: SparkSession, df: DataFrame) -> DataFrame:
     Keys tell rows apart that share an id or have none, and stay the same however
     often the result is read.
     """
-    return saved(spark, df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    return saved(spark, df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows", "zstd")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -96,16 +96,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Scratch:
-    """Tables needed only until later ones are written: leaving the ``with`` block deletes them."""
+    """Tables needed only until later ones are written: leaving the ``with`` block deletes them.
+
+    Spark keeps what a query shuffled until the driver's JVM has collected the query. That
+    can take longer than a whole job of many steps, so each step asks for a collection.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark, self.path, self.tables = spark, fresh_dir(spark, purpose), 0
+        spark._jvm.System.gc()
 
     def saved(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a table of this block and read it back."""
         self.tables += 1
         path = os.path.join(self.path, str(self.tables))
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
@@ -114,3 +120,4 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.spark._jvm.System.gc()
