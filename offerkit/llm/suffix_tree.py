@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.llm.terms import END_KEY, WHITE_SPACE, closed_texts, mixed, numbered, term_table, word_keys
-from offerkit.session import fresh_dir, saved
+from offerkit.session import Scratch, saved
 
 #: Text of one block, on average.
 BLOCK_BYTES = 8 << 20
@@ -143,7 +143,7 @@ class Tree:
         }
 
 
-def _blocks(spark: SparkSession, documents: DataFrame, may_learn: Column) -> tuple[DataFrame, int, str]:
+def _blocks(scratch: Scratch, documents: DataFrame, may_learn: Column) -> tuple[DataFrame, int, str]:
     """``documents`` dealt into blocks, in a table bucketed by block so that later steps leave the texts where they are."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
@@ -155,9 +155,9 @@ def _blocks(spark: SparkSession, documents: DataFrame, may_learn: Column) -> tup
         F.col("text").cast("binary"),
     )
     name = f"suffix_tree_blocks_{uuid.uuid4().hex}"
-    path = fresh_dir(spark, "blocks")
-    rows.repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
-    return spark.table(name), blocks, name
+    writer = rows.repartition(buckets, "block").write.bucketBy(buckets, "block").option("compression", "zstd")
+    writer.option("path", f"{scratch.path}/blocks").saveAsTable(name)
+    return scratch.spark.table(name), blocks, name
 
 
 def _added_up(sent: DataFrame) -> DataFrame:
@@ -194,8 +194,13 @@ def score_texts(spark: SparkSession, documents: DataFrame, may_learn: Column, le
     time; rows for which ``may_learn`` is null are not learned from. Other columns
     are ignored. Without any row to learn from, every token has probability 1.
     """
-    table, blocks, name = _blocks(spark, documents, may_learn)
-    settings = (least_uses, cost)
+    with Scratch(spark, "suffix_tree") as scratch:
+        return _score(scratch, documents, may_learn, (least_uses, cost))
+
+
+def _score(scratch: Scratch, documents: DataFrame, may_learn: Column, settings: tuple[int, float]) -> DataFrame:
+    """`score_texts`, with all tables but the result in ``scratch``."""
+    table, blocks, name = _blocks(scratch, documents, may_learn)
     tokens, distinct = 0.0, 0
 
     def tree(step: int, texts: pa.Table, replies: pa.Table | None) -> Tree:
@@ -229,13 +234,13 @@ def score_texts(spark: SparkSession, documents: DataFrame, may_learn: Column, le
         return table.groupBy("block").cogroup(replies.select("block", "kind", "part", "sums").groupBy("block"))
 
     first = table.groupBy("block").applyInArrow(lambda texts: sending(0)(texts, None), SENT_SCHEMA)
-    replies = saved(spark, _added_up(first), "totals")
+    replies = scratch.saved(_added_up(first))
     learned = replies.where(F.col("kind") == WORDS).agg(F.sum("uses").alias("uses"), F.sum("known").alias("known")).first()
     tokens, distinct = learned.uses or 0.0, learned.known or 0
     for step in (1, 2):
         sent = with_replies(replies).applyInArrow(sending(step), SENT_SCHEMA)
-        replies = replies.unionByName(saved(spark, _added_up(sent), "totals"))
+        replies = replies.unionByName(scratch.saved(_added_up(sent)))
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
-    scores = saved(spark, with_replies(replies).applyInArrow(score, schema), "scores")
-    spark.sql(f"DROP TABLE {name}")
+    scores = saved(scratch.spark, with_replies(replies).applyInArrow(score, schema), "scores")
+    scratch.spark.sql(f"DROP TABLE {name}")
     return scores.withColumn("train_tokens", F.lit(int(tokens)).cast("long"))
