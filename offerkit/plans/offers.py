@@ -231,3 +231,36 @@ def score_incomplete_registrations(spark: SparkSession, data_dir: str, store_roo
     store.seed(_t(spark, data_dir, "offer_store"))
     store.upsert(scored)
     return scored.drop("msg_timestamp")
+
+
+#: Batch id under which the history keeps offers made up for later; streams count from 0.
+BACKFILL_BATCH = -1
+
+
+def backfill_missed_signups(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Offers for valid sign-ups that no micro-batch scored, added to the history and the
+    store under ``run_dir``.
+
+    Only the offer of a user's latest sign-up becomes their current one. Both stores know
+    offers by message, so a run repeated after a failure adds nothing twice."""
+    root = run_dir or fresh_dir(spark, "backfill")
+    valid = saved(spark, valid_registrations_fast(_t(spark, data_dir, "registration_log")), "valid_registrations")
+    delivered = _t(spark, data_dir, "scored_batches").select(
+        F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset")
+    )
+    missed = valid.join(delivered, ["partition", "offset"], "left_anti")
+    message = [F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE_ORDER]
+    scored = offer_model(spark, data_dir).transform(missed).select("user_id", *message, *PREDICTION_COLUMNS)
+    latest = latest_registration_per_user(valid).select(
+        F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"), F.lit(True).alias("latest")
+    )
+    offers = scored.join(latest, ["msg_partition", "msg_offset"], "left").withColumn("is_current", F.col("latest").isNotNull())
+    offers = saved(spark, offers.drop("latest"), "backfilled_offers")
+
+    history = OfferHistory(spark, f"{root}/offer_history")
+    history.create(_t(spark, data_dir, "offer_history"))
+    history.append_batch(offers, BACKFILL_BATCH)
+    store = OfferStore(spark, f"{root}/offer_store")
+    store.seed(_t(spark, data_dir, "offer_store"))
+    store.upsert(offers.where("is_current"))
+    return offers.select(*SCORED_COLUMNS, "is_current")

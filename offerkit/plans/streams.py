@@ -20,6 +20,7 @@ from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore
 from offerkit.sources.tables import read_table, table_path
 from offerkit.streaming import offers as S
+from offerkit.streaming import sessions
 from offerkit.streaming.sources import TOPIC_SCHEMA, read_files
 from offerkit.spec import PREDICTION_COLUMNS
 
@@ -124,6 +125,14 @@ def signups_per_hour_event_time(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
+def signup_attempt_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sign-up attempts as sessions, to see who retries and who gives up."""
+    root = fresh_dir(spark, "attempt_sessions")
+    slots = KeyedTable(spark, os.path.join(root, "table"), sessions.SLOT_SCHEMA, sessions.SLOT_KEY)
+    S.await_all(sessions.attempt_slots_stream(_topic(spark, data_dir), slots, os.path.join(root, "checkpoint")))
+    return sessions.sessions(slots.read())
+
+
 def describe_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """English descriptions of scored messages as they stream in, once per message."""
     root = fresh_dir(spark, "describe_stream")

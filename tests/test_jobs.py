@@ -14,6 +14,7 @@ from offerkit.operators.offers import latest_scored_per_user
 from offerkit.operators.registrations import latest_registration_per_user
 from offerkit.plans import offers, registrations, training
 from offerkit.plans.model import PreparedTraining
+from offerkit.sinks.history import OfferHistory
 from offerkit.sinks.keyed import KeyedTable
 from offerkit.sinks.store import OfferStore, store_offers
 from offerkit.spec import FUNCTION_PREDICTIONS, PREDICTION_COLUMNS, REGISTRATION_FIELDS
@@ -85,6 +86,28 @@ def test_incomplete_sign_ups_get_an_offer(spark, small_dir):
     assert others == {k: r.value for k, r in stored.items() if k in others}
 
 
+def test_backfill_adds_each_missed_offer_once(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="backfill-")
+    key = ["msg_partition", "msg_offset"]
+    out = offers.backfill_missed_signups(spark, small_dir, root)
+    scored = offers.score_registrations_batch(spark, small_dir).join(_read(spark, small_dir, "scored_batches"), key, "left_anti")
+    assert out.count() == scored.count() > 0
+    assert out.drop("is_current").exceptAll(scored).count() == 0
+    history, store = OfferHistory(spark, f"{root}/offer_history"), OfferStore(spark, f"{root}/offer_store")
+    before = _read(spark, small_dir, "offer_history").count()
+    assert history.read().count() == before + out.count()
+    entries = {r.key: r.value for r in store.read().collect()}
+    current = {str(r.user_id): r.predicted_cost for r in out.where("is_current").collect()}
+    assert len(current) == out.where("is_current").count() > 0
+    old = {r.key: r.value for r in _read(spark, small_dir, "offer_store").collect()}
+    assert {k: v for k, v in entries.items() if k not in current} == {k: v for k, v in old.items() if k not in current}
+    assert all(abs(json.loads(entries[k])["predicted_cost"] - cost) < 1e-9 for k, cost in current.items())
+    # Once more, as after a failure.
+    offers.backfill_missed_signups(spark, small_dir, root)
+    assert history.read().count() == before + out.count()
+    assert {r.key: r.value for r in store.read().collect()} == entries
+
+
 def test_dropped_messages_are_counted_and_set_aside(spark, small_dir):
     drops = Observation()
     valid = registrations.validate_registrations(spark, small_dir, drops)
