@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerkit.operators.features import encoding_stages
@@ -83,13 +83,17 @@ def try_settings(prepared: PreparedTraining, spec: OfferSpec = DEFAULT_SPEC, par
         held_out.unpersist()
 
 
+def is_validation(spec: OfferSpec = DEFAULT_SPEC) -> Column:
+    """Whether a training user belongs to the fifth on which settings are compared."""
+    return keyed_split(F.col(spec.id_column), seed=43, train_share=0.2) == "train"
+
+
 def tune(users: DataFrame, spec: OfferSpec = DEFAULT_SPEC) -> tuple[OfferSpec, list[Trial], int]:
     """Choose each head's settings on a fifth of the training users, seen by none of the trials' fits.
 
     Returns the spec with the chosen settings, all trials and the number of validation rows."""
     training = users.where(keyed_split(F.col(spec.id_column)) == "train")
-    validation = keyed_split(F.col(spec.id_column), seed=43, train_share=0.2) == "train"
-    prepared = PreparedTraining(training, spec, side=F.when(validation, "test").otherwise("train"))
+    prepared = PreparedTraining(training, spec, side=F.when(is_validation(spec), "test").otherwise("train"))
     trials = try_settings(prepared, spec)
     best: dict[str, Trial] = {}
     for trial in sorted(trials, key=Trial.preference):
