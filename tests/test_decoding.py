@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerkit.functions.ids import clean_user_key, coerce_user_id
 from offerkit.operators import messages
+from offerkit.operators.registrations import registration_attribute_changes
 from offerkit.streaming.sources import TOPIC_SCHEMA
 
 GOOD = {
@@ -282,3 +283,13 @@ def test_numbers_keep_their_literal_text(spark):
     assert [got[i].user_id_text for i in range(len(rows))] == [literal for _, literal in rows]
     assert all(r.child_smartphone_brand in ("9.50", "acme") for r in got.values())
     assert [got[i].smartphone_brand for i in range(0, len(rows), 2)] == [literal for _, literal in rows[::2]]
+
+
+@pytest.mark.parametrize("report", [registration_attribute_changes])
+def test_reports_decode_each_message_once(spark, report):
+    # A filter that Spark moves below the decoding would search and parse every message again.
+    plan = report(messages.valid_registrations_fast(spark.createDataFrame([], TOPIC_SCHEMA)))
+    with_filters = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in with_filters if line.lstrip(" :+-").startswith("Filter")]
+    assert filters
+    assert not [f for f in filters if "RLIKE" in f or "regexp" in f or "gettimestamp" in f]
