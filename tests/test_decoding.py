@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerkit.functions.ids import clean_user_key, coerce_user_id
 from offerkit.operators import messages
-from offerkit.operators.registrations import late_registrations, latest_registration_per_user, registration_attribute_changes, top_registering_users
+from offerkit.operators.registrations import approx_distinct_registrants_daily, late_registrations, latest_registration_per_user, registration_attribute_changes, top_registering_users
 from offerkit.streaming.sources import TOPIC_SCHEMA
 
 GOOD = {
@@ -285,7 +285,7 @@ def test_numbers_keep_their_literal_text(spark):
     assert [got[i].smartphone_brand for i in range(0, len(rows), 2)] == [literal for _, literal in rows[::2]]
 
 
-@pytest.mark.parametrize("report", [registration_attribute_changes, late_registrations, latest_registration_per_user, top_registering_users])
+@pytest.mark.parametrize("report", [registration_attribute_changes, late_registrations, latest_registration_per_user, top_registering_users, approx_distinct_registrants_daily])
 def test_reports_decode_each_message_once(spark, report):
     # A filter that Spark moves below the decoding would search and parse every message again.
     plan = report(messages.valid_registrations_fast(spark.createDataFrame([], TOPIC_SCHEMA)))
