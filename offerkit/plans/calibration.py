@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from offerkit.operators.features import encoding_stages
 from offerkit.operators.training import keyed_split
-from offerkit.plans.model import PreparedTraining, classifier, fit_heads, save_model
-from offerkit.plans.tuning import is_validation, tune
+from offerkit.plans.model import PreparedTraining, save_model
+from offerkit.plans.tuning import best_trials, is_validation, try_settings
 from offerkit.session import fresh_dir
 from offerkit.sources.tables import read_table
 from offerkit.spec import DEFAULT_SPEC, OfferSpec
@@ -33,13 +34,17 @@ def prepare(users: DataFrame, spec: OfferSpec = DEFAULT_SPEC) -> PreparedTrainin
 def fit_calibrated_classifiers(prepared: PreparedTraining, spec: OfferSpec = DEFAULT_SPEC) -> PipelineModel:
     """One classifier per optional feature, each followed by an isotonic regression of its probability.
 
-    The regressions are fitted on the validation rows, which the classifiers have not seen;
-    there must be at least one. The model fills missing attributes itself."""
+    Each classifier is the best of those tried with different tree settings: they were fitted on
+    the train rows and compared on the validation rows. The regressions are fitted on the
+    validation rows, which the classifiers have not seen; there must be at least one. The
+    model fills missing attributes itself."""
+    spec = replace(spec, regression_heads={})
     encoder = Pipeline(stages=encoding_stages(spec, prepared.fills)).fit(prepared.train)
-    heads = fit_heads(encoder, prepared.train, [classifier(label, spec.settings(label)) for label in spec.labels], spec)
-    classifiers = PipelineModel(stages=[*encoder.stages, *heads])
+    held_out = prepared.table.where(F.col("split") == "validation")
+    best = best_trials(try_settings(encoder, prepared.train, held_out, spec))
+    classifiers = PipelineModel(stages=[*encoder.stages, *[best[label].model for label in spec.labels]])
     columns = [c for label in spec.labels for c in (label, f"probability_{label}")]
-    validation = classifiers.transform(prepared.table.where(F.col("split") == "validation")).select(*columns).persist()
+    validation = classifiers.transform(held_out).select(*columns).persist()
     try:
         calibrations = [
             IsotonicRegression(featuresCol=f"probability_{label}", featureIndex=1, labelCol=label,
@@ -53,13 +58,12 @@ def fit_calibrated_classifiers(prepared: PreparedTraining, spec: OfferSpec = DEF
 
 def calibrate_function_probabilities(spark: SparkSession, data_dir: str, model_path: str | None = None,
                                      spec: OfferSpec = DEFAULT_SPEC) -> DataFrame:
-    """Tune, fit and calibrate the classifiers of optional features and save them as one model.
+    """Tune and calibrate the classifiers of optional features and save them as one model.
 
     Returns each validation and test row's label and its probability before and after."""
     users = read_table(spark, data_dir, "user_experience")
-    tuned, _, _ = tune(users, spec)
-    prepared = prepare(users, tuned)
-    model = fit_calibrated_classifiers(prepared, tuned)
+    prepared = prepare(users, spec)
+    model = fit_calibrated_classifiers(prepared, spec)
     save_model(model, model_path or os.path.join(fresh_dir(spark, "calibrated_classifiers"), "model"))
     scored = model.transform(prepared.table.where(F.col("split") != "train"))
     parts = [
@@ -70,6 +74,6 @@ def calibrate_function_probabilities(spark: SparkSession, data_dir: str, model_p
             vector_to_array(F.col(f"probability_{label}"))[1].alias("probability"),
             F.col(calibrated_column(label)).alias("calibrated"),
         )
-        for label in tuned.labels
+        for label in spec.labels
     ]
-    return scored.select(F.col(tuned.id_column).cast("bigint").alias("user_id"), F.inline(F.array(*parts)))
+    return scored.select(F.col(spec.id_column).cast("bigint").alias("user_id"), F.inline(F.array(*parts)))

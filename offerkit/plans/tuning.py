@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class Trial:
     settings: TreeSettings
     metric: str
     value: float | None
+    model: Model | None = field(default=None, compare=False, repr=False)
 
     def preference(self) -> tuple:
         """Smallest for the best trial: by score, then shallower trees, then more gain per split."""
@@ -57,24 +58,24 @@ def rank_auc(scored: DataFrame, label: str, probability: str) -> float | None:
     return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=probability, numBins=0).evaluate(scored)
 
 
-def try_settings(prepared: PreparedTraining, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> list[Trial]:
-    """Fit every candidate on the train side of ``prepared`` and score it on the test side."""
-    encoder = Pipeline(stages=encoding_stages(spec)).fit(prepared.train)
+def try_settings(encoder: PipelineModel, train: DataFrame, validation: DataFrame, spec: OfferSpec = DEFAULT_SPEC,
+                 parallelism: int = 8) -> list[Trial]:
+    """Fit every candidate for the heads of ``spec`` on ``train`` and score it on ``validation``."""
     tried = candidates(spec)
     estimators = [
         regressor(target, spec.regression_heads[target], s) if target in spec.regression_heads else classifier(target, s)
         for target, s in tried
     ]
-    models = fit_heads(encoder, prepared.train, estimators, spec, parallelism)
-    held_out = encoder.transform(prepared.test).persist()
+    models = fit_heads(encoder, train, estimators, spec, parallelism)
+    held_out = encoder.transform(validation).persist()
 
     def trial(numbered: tuple[int, tuple[str, TreeSettings]]) -> Trial:
         number, (target, settings) = numbered
         scored = models[number].transform(held_out)
         if target in spec.regression_heads:
             error = F.sqrt(F.avg(F.pow(F.col(target) - F.col(spec.regression_heads[target]), 2)))
-            return Trial(target, settings, "rmse", scored.agg(error.alias("rmse")).first().rmse)
-        return Trial(target, settings, "auc", rank_auc(scored, target, f"probability_{target}"))
+            return Trial(target, settings, "rmse", scored.agg(error.alias("rmse")).first().rmse, models[number])
+        return Trial(target, settings, "auc", rank_auc(scored, target, f"probability_{target}"), models[number])
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -83,6 +84,14 @@ def try_settings(prepared: PreparedTraining, spec: OfferSpec = DEFAULT_SPEC, par
         held_out.unpersist()
 
 
+def best_trials(trials: list[Trial]) -> dict[str, Trial]:
+    """The preferred trial of each head."""
+    best: dict[str, Trial] = {}
+    for trial in sorted(trials, key=Trial.preference):
+        best.setdefault(trial.target, trial)
+    return best
+
+
 def is_validation(spec: OfferSpec = DEFAULT_SPEC) -> Column:
     """Whether a training user belongs to the fifth on which settings are compared."""
     return keyed_split(F.col(spec.id_column), seed=43, train_share=0.2) == "train"
@@ -94,11 +103,10 @@ def tune(users: DataFrame, spec: OfferSpec = DEFAULT_SPEC) -> tuple[OfferSpec, l
     Returns the spec with the chosen settings, all trials and the number of validation rows."""
     training = users.where(keyed_split(F.col(spec.id_column)) == "train")
     prepared = PreparedTraining(training, spec, side=F.when(is_validation(spec), "test").otherwise("train"))
-    trials = try_settings(prepared, spec)
-    best: dict[str, Trial] = {}
-    for trial in sorted(trials, key=Trial.preference):
-        best.setdefault(trial.target, trial)
-    return replace(spec, tuned={t: trial.settings for t, trial in best.items()}), trials, prepared.test.count()
+    encoder = Pipeline(stages=encoding_stages(spec)).fit(prepared.train)
+    trials = try_settings(encoder, prepared.train, prepared.test, spec)
+    tuned = {target: trial.settings for target, trial in best_trials(trials).items()}
+    return replace(spec, tuned=tuned), trials, prepared.test.count()
 
 
 def tune_offer_model(spark: SparkSession, data_dir: str, model_path: str | None = None, spec: OfferSpec = DEFAULT_SPEC) -> DataFrame:

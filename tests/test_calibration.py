@@ -7,8 +7,10 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from offerkit.plans import tuning
 from offerkit.plans.calibration import calibrate_function_probabilities, calibrated_column
-from offerkit.plans.model import load_model
+from offerkit.plans.model import fit_heads, load_model
+from offerkit.plans.tuning import GAINS
 from offerkit.spec import DEFAULT_SPEC, FUNCTION_LABELS, TreeSettings
 from test_model import past_users
 
@@ -19,7 +21,10 @@ HASTY = DEFAULT_SPEC.__class__(
 )
 
 
-def test_calibrated_probabilities(spark):
+def test_calibrated_probabilities(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(tuning, "fit_heads", lambda encoder, train, estimators, *rest: (
+        fitted.extend(e.getLabelCol() for e in estimators), fit_heads(encoder, train, estimators, *rest))[1])
     root = tempfile.mkdtemp(prefix="calibration-test-")
     # Made-up users; a noisy label follows is_organic three times out of four.
     noisy = F.when(F.pmod(F.xxhash64("user_id"), F.lit(4)) > 0, F.col("is_organic")).otherwise(1 - F.col("is_organic"))
@@ -27,6 +32,8 @@ def test_calibrated_probabilities(spark):
     users.write.parquet(os.path.join(root, "user_experience.parquet"))
     path = os.path.join(root, "model")
     out = calibrate_function_probabilities(spark, root, path, HASTY)
+    # Only classifiers are tried, and the best ones are used as they are.
+    assert sorted(fitted) == sorted(label for label in FUNCTION_LABELS for _ in GAINS)
     rows = defaultdict(list)
     for r in out.collect():
         rows[r.label_name, r.split].append((r.probability, r.calibrated, r.label))
