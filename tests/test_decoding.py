@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from offerkit.functions.ids import clean_user_key, coerce_user_id
 from offerkit.operators import messages
-from offerkit.operators.registrations import approx_distinct_registrants_daily, late_registrations, latest_registration_per_user, registration_attribute_changes, top_registering_users
+from offerkit.operators.registrations import (
+    approx_distinct_registrants_daily,
+    late_registrations,
+    latest_registration_per_user,
+    registration_attribute_changes,
+    top_registering_users,
+)
+from offerkit.plans import offers
 from offerkit.streaming.sources import TOPIC_SCHEMA
 
 GOOD = {
@@ -285,11 +292,28 @@ def test_numbers_keep_their_literal_text(spark):
     assert [got[i].smartphone_brand for i in range(0, len(rows), 2)] == [literal for _, literal in rows[::2]]
 
 
-@pytest.mark.parametrize("report", [registration_attribute_changes, late_registrations, latest_registration_per_user, top_registering_users, approx_distinct_registrants_daily])
-def test_reports_decode_each_message_once(spark, report):
-    # A filter that Spark moves below the decoding would search and parse every message again.
-    plan = report(messages.valid_registrations_fast(spark.createDataFrame([], TOPIC_SCHEMA)))
-    with_filters = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    filters = [line for line in with_filters if line.lstrip(" :+-").startswith("Filter")]
+REPORTS = [
+    registration_attribute_changes,
+    late_registrations,
+    latest_registration_per_user,
+    top_registering_users,
+    approx_distinct_registrants_daily,
+]
+
+
+def searching_filters(df):
+    """Filters of the plan that search or parse text: a filter that Spark moved below the
+    decoding would do so for every message again."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in lines if line.lstrip(" :+-").startswith("Filter")]
     assert filters
-    assert not [f for f in filters if "RLIKE" in f or "regexp" in f or "gettimestamp" in f]
+    return [f for f in filters if "RLIKE" in f or "regexp" in f or "gettimestamp" in f]
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_decode_each_message_once(spark, report):
+    assert not searching_filters(report(messages.valid_registrations_fast(spark.createDataFrame([], TOPIC_SCHEMA))))
+
+
+def test_offer_mix_decodes_each_message_once(spark, small_dir):
+    assert not searching_filters(offers.offer_mix_by_segment(spark, small_dir))
