@@ -19,7 +19,7 @@ from offerkit.operators.registrations import (
     registration_attribute_changes,
     top_registering_users,
 )
-from offerkit.plans import offers
+from offerkit.plans import offers, training
 from offerkit.streaming.sources import TOPIC_SCHEMA
 
 GOOD = {
@@ -317,3 +317,7 @@ def test_reports_decode_each_message_once(spark, report):
 
 def test_offer_mix_decodes_each_message_once(spark, small_dir):
     assert not searching_filters(offers.offer_mix_by_segment(spark, small_dir))
+
+
+def test_encoded_features_decode_each_message_once(spark, small_dir):
+    assert not searching_filters(training.encode_registration_features(spark, small_dir))
