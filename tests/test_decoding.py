@@ -20,6 +20,7 @@ from offerkit.operators.registrations import (
     top_registering_users,
 )
 from offerkit.plans import offers, training
+from offerkit.streaming.offers import validated_stream
 from offerkit.streaming.sources import TOPIC_SCHEMA
 
 GOOD = {
@@ -321,3 +322,8 @@ def test_offer_mix_decodes_each_message_once(spark, small_dir):
 
 def test_encoded_features_decode_each_message_once(spark, small_dir):
     assert not searching_filters(training.encode_registration_features(spark, small_dir))
+
+
+def test_streamed_sign_ups_are_decoded_once(spark):
+    valid = validated_stream(spark.createDataFrame([], TOPIC_SCHEMA), observe_as=None, dedupe=False)
+    assert not searching_filters(valid.where("event_time IS NOT NULL"))
