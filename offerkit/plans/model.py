@@ -25,7 +25,8 @@ from offerkit.operators.training import fill_unknown_categories, fill_values, im
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
 
-ROWS_PER_PARTITION = 500_000
+# Per row, a tree's pass over the training rows reads several times the size of its features.
+ROWS_PER_PARTITION = 100_000
 
 
 def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
@@ -102,8 +103,9 @@ def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec:
     needed = [*spec.regression_heads, *spec.labels, SCALED]
     rows = train.count()
     # Tree fitting runs several small jobs per iteration, so small partitions cost
-    # more than they gain. Which rows a tree samples depends on the partitions, so
-    # these follow from the data alone: any cluster fits the same model.
+    # more than they gain; large ones leave cores idle and make a task read much.
+    # Which rows a tree samples depends on the partitions, so these follow from the
+    # data alone: any cluster fits the same model.
     encoded = (
         encoder.transform(train)
         .repartition(max(1, -(-rows // ROWS_PER_PARTITION)), spec.id_column)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerkit.operators.messages import valid_registrations_fast
+from offerkit.operators.features import fit_encoder
+from offerkit.plans import model as offer_model
 from offerkit.plans.model import PreparedTraining, fit_offer_model, load_model, save_model, score
 from offerkit.plans.training import evaluate
 from offerkit.spec import DEFAULT_SPEC, FUNCTION_LABELS, PREDICTION_COLUMNS, TreeSettings
@@ -123,3 +125,22 @@ def test_auc_from_probabilities(trained):
     auc = evaluate_probabilities(model, prepared.test)
     assert set(auc) == set(FUNCTION_LABELS)
     assert all(v is None or 0 <= v <= 1 for v in auc.values())
+
+
+class Fits:
+    """Stands in for an estimator and notes the rows of each partition it is given."""
+
+    def __init__(self):
+        self.partitions = []
+
+    def fit(self, encoded):
+        self.partitions = [r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()]
+        return self
+
+
+def test_many_users_are_fitted_in_parts_that_a_task_can_read(spark):
+    copies = past_users(spark).crossJoin(spark.range(300).withColumnRenamed("id", "copy"))
+    train = PreparedTraining(copies.withColumn("user_id", F.col("user_id") + 1000 * F.col("copy"))).train
+    head, = offer_model.fit_heads(fit_encoder(train), train, [Fits()])
+    assert sum(head.partitions) == train.count() > 150_000
+    assert max(head.partitions) < 120_000
