@@ -5,7 +5,7 @@ encoder, assembler, scaler, two gradient-boosted regressors (price and
 length) and six gradient-boosted classifiers (optional features). The
 encoder is fitted once, the training rows are encoded once and cached, and
 the eight heads, which are independent, are fitted as concurrent Spark jobs
-over that cache.
+over that cache, as many at a time as fit in memory.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerkit.operators.features import SCALED, encoding_stages
-from offerkit.session import ensure_rdd_checkpoint_dir
+from offerkit.session import cache_memory, ensure_rdd_checkpoint_dir
 from offerkit.operators.training import fill_unknown_categories, fill_values, impute_means, keyed_split, label_expressions, numeric_means
 from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 
@@ -92,8 +92,17 @@ class PreparedTraining:
         self.test = self.table.where(F.col("split") == "test")
 
 
+def heads_at_once(memory: int, rows: int, features: int, parallelism: int) -> int:
+    """How many heads to fit at a time, at most ``parallelism``.
+
+    Each keeps its own copy of the training rows in ``memory`` (bytes), with four bytes a
+    feature. Copies that don't fit would go to disk and be read from there for every tree."""
+    copy = rows * (4 * features + 80)
+    return max(1, min(parallelism, int(0.6 * memory) // max(1, copy)))
+
+
 def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> list:
-    """Fit independent ``estimators`` on training rows that are encoded once, several at a time.
+    """Fit independent ``estimators`` on training rows that are encoded once, as many at a time as memory allows.
 
     Each boosting run checkpoints its running predictions every 10 trees
     (when the session names a checkpoint folder), so a lost executor late in
@@ -115,7 +124,8 @@ def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec:
     )
     try:
         encoded.count()
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
+        features = encoder.stages[-1].std.size
+        with ThreadPoolExecutor(heads_at_once(cache_memory(train.sparkSession), rows, features, parallelism)) as pool:
             return list(pool.map(lambda est: est.fit(encoded), estimators))
     finally:
         encoded.unpersist()

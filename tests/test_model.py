@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +146,28 @@ def test_many_users_are_fitted_in_parts_that_a_task_can_read(spark):
     head, = offer_model.fit_heads(fit_encoder(train), train, [Fits()])
     assert sum(head.partitions) == train.count() > 150_000
     assert max(head.partitions) < 120_000
+
+
+def test_no_more_heads_at_once_than_fit_in_memory(trained, monkeypatch):
+    prepared, model = trained
+    running, most = set(), []
+
+    class Slow:
+        """Stands in for an estimator and notes how many others run."""
+
+        def fit(self, encoded):
+            running.add(threading.get_ident())
+            most.append(len(running))
+            time.sleep(0.2)
+            running.discard(threading.get_ident())
+            return self
+
+    estimators = [Slow() for _ in range(6)]
+    encoder = offer_model.PipelineModel(stages=model.stages[:5])
+    for memory, heads in ((0, 1), (1 << 40, 4)):
+        monkeypatch.setattr(offer_model, "cache_memory", lambda spark: memory)
+        most.clear()
+        assert offer_model.fit_heads(encoder, prepared.train, estimators, parallelism=4) == estimators
+        assert max(most) == heads
+    # Ten heads of a million users with 125 features take 5.8 GB.
+    assert offer_model.heads_at_once(10_000_000_000, 1_000_000, 125, 100) == 10
