@@ -23,7 +23,7 @@ def plain(texts, length):
                 gone[i : i + length] = b"\1" * length
         spans = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
         kept = bytes(b for b, g in zip(t, gone) if not g)
-        out.append((len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+        out.append((len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
     return out
 
 
