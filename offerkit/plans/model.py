@@ -4,8 +4,8 @@ The model is one MLlib ``PipelineModel``: category indexer, one-hot
 encoder, assembler, scaler, two gradient-boosted regressors (price and
 length) and six gradient-boosted classifiers (optional features). The
 encoder is fitted once, the training rows are encoded once and cached, and
-the eight heads, which are independent, are fitted as concurrent Spark jobs
-over that cache, as many at a time as fit in memory.
+the eight heads, which are independent, grow their trees in the same passes
+over these rows.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerkit.operators.boosting import BoostedTrees, fit_together
 from offerkit.operators.features import SCALED, encoding_stages
 from offerkit.session import cache_memory, ensure_rdd_checkpoint_dir
 from offerkit.operators.training import fill_unknown_categories, fill_values, impute_means, keyed_split, label_expressions, numeric_means
@@ -29,44 +29,31 @@ from offerkit.spec import DEFAULT_SPEC, NUMERIC_COLUMNS, OfferSpec, TreeSettings
 ROWS_PER_PARTITION = 100_000
 
 
-def regressor(label: str, prediction: str, t: TreeSettings) -> GBTRegressor:
-    return GBTRegressor(
+def _trees(label: str, prediction: str, loss: str, t: TreeSettings, **columns: str) -> BoostedTrees:
+    return BoostedTrees(
         featuresCol=SCALED,
         labelCol=label,
         predictionCol=prediction,
+        loss=loss,
         maxIter=t.max_iter,
         maxDepth=t.max_depth,
         stepSize=t.step_size,
         subsamplingRate=t.subsampling_rate,
         minInstancesPerNode=t.min_instances_per_node,
         minInfoGain=t.min_info_gain,
-        lossType="squared",
         maxBins=t.max_bins,
         seed=t.seed,
-        checkpointInterval=10,
+        **columns,
     )
 
 
-def classifier(label: str, t: TreeSettings) -> GBTClassifier:
-    head = GBTClassifier(
-        featuresCol=SCALED,
-        labelCol=label,
-        predictionCol=f"predicted_{label}",
-        maxIter=t.max_iter,
-        maxDepth=t.max_depth,
-        stepSize=t.step_size,
-        subsamplingRate=t.subsampling_rate,
-        minInstancesPerNode=t.min_instances_per_node,
-        minInfoGain=t.min_info_gain,
-        lossType="logistic",
-        maxBins=t.max_bins,
-        seed=t.seed,
-        checkpointInterval=10,
-    )
-    # Each head needs its own raw and probability columns to share one pipeline.
-    head.setRawPredictionCol(f"raw_{label}")
-    head.setProbabilityCol(f"probability_{label}")
-    return head
+def regressor(label: str, prediction: str, t: TreeSettings) -> BoostedTrees:
+    return _trees(label, prediction, "squared", t)
+
+
+def classifier(label: str, t: TreeSettings) -> BoostedTrees:
+    # Each head needs its own probability column to share one pipeline.
+    return _trees(label, f"predicted_{label}", "logistic", t, probabilityCol=f"probability_{label}")
 
 
 def heads(spec: OfferSpec = DEFAULT_SPEC) -> list:
@@ -102,11 +89,10 @@ def heads_at_once(memory: int, rows: int, features: int, parallelism: int) -> in
 
 
 def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec: OfferSpec = DEFAULT_SPEC, parallelism: int = 8) -> list:
-    """Fit independent ``estimators`` on training rows that are encoded once, as many at a time as memory allows.
+    """Fit independent ``estimators`` on training rows that are encoded once.
 
-    Each boosting run checkpoints its running predictions every 10 trees
-    (when the session names a checkpoint folder), so a lost executor late in
-    a fit recomputes from the last checkpoint rather than from the first tree.
+    Boosted trees share their passes over the rows. Other estimators are fitted as
+    concurrent Spark jobs, as many at a time as memory allows.
     """
     ensure_rdd_checkpoint_dir(train.sparkSession)
     needed = [*spec.regression_heads, *spec.labels, SCALED]
@@ -123,6 +109,9 @@ def fit_heads(encoder: PipelineModel, train: DataFrame, estimators: list, spec:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        if all(isinstance(e, BoostedTrees) for e in estimators):
+            one_hot = next(s for s in encoder.stages if isinstance(s, OneHotEncoderModel))
+            return fit_together(encoded, estimators, [size - 1 for size in one_hot.categorySizes])
         encoded.count()
         features = encoder.stages[-1].std.size
         with ThreadPoolExecutor(heads_at_once(cache_memory(train.sparkSession), rows, features, parallelism)) as pool:
