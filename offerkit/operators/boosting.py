@@ -30,6 +30,9 @@ LEAST_GAIN = 1e-12
 # From so many partitions, sums go to the driver without a shuffle.
 DIRECT_SUMS = 32
 
+# A pass reads the blocks of a task one after another, so these bound its time, not its memory.
+BLOCKS_PER_TASK = 16
+
 
 def _param(name: str, doc: str, convert=TypeConverters.identity) -> Param:
     return Param(Params._dummy(), name, doc, convert)
@@ -219,7 +222,10 @@ def _errors(loss: str, target: np.ndarray, output: np.ndarray, first: bool) -> n
 
 
 def _blocks(encoded: DataFrame, heads: list[BoostedTrees], attributes: list[Attribute]) -> RDD:
-    """One `Block` for each partition of ``encoded``."""
+    """One `Block` for each partition of ``encoded``, dealt out for short passes.
+
+    A pass takes milliseconds a block, much less than starting a task. So each core gets
+    one task with several blocks, unless these are too many."""
     small = np.min_scalar_type(attributes[-1].end)
     targets = list(dict.fromkeys(h.getLabelCol() for h in heads))
     labels = [F.col(t).cast("double").alias(f"target_{i}") for i, t in enumerate(targets)]
@@ -242,7 +248,8 @@ def _blocks(encoded: DataFrame, heads: list[BoostedTrees], attributes: list[Attr
             yield Block(number, codes, labelled, target, np.zeros((len(target), codes.shape[1]), np.float32))
 
     features = vector_to_array(F.col(heads[0].getFeaturesCol())).alias("features")
-    return encoded.select(features, *labels).mapInArrow(pack, "rows binary").rdd.mapPartitionsWithIndex(block)
+    blocks = encoded.select(features, *labels).mapInArrow(pack, "rows binary").rdd.mapPartitionsWithIndex(block)
+    return blocks.coalesce(max(blocks.context.defaultParallelism, -(-blocks.getNumPartitions() // BLOCKS_PER_TASK)))
 
 
 def _sums(block: Block, number: int, growing: dict[int, list[Level]], heads: list[dict], codes: int) -> np.ndarray:

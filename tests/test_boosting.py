@@ -71,3 +71,14 @@ def test_more_heads_take_no_more_passes(spark, table):
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"heads-{heads}")))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < jobs[0] == jobs[1]
+
+
+def test_a_pass_starts_one_task_per_core(spark, table):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    cores = context.defaultParallelism
+    head = BoostedTrees(**SETTINGS, maxIter=2, labelCol="amount", predictionCol="p", loss="squared")
+    context.setJobGroup("many-parts", "fitting")
+    fit_together(table.repartition(5 * cores), [head], [3])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("many-parts")))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == cores
