@@ -198,7 +198,7 @@ class Block:
 
     number: int
     codes: np.ndarray
-    targets: np.ndarray
+    targets: list[np.ndarray]
     target: list[int]
     outputs: np.ndarray
 
@@ -221,6 +221,11 @@ def _errors(loss: str, target: np.ndarray, output: np.ndarray, first: bool) -> n
     return sign if first else 4 * sign / (1 + np.exp(2 * sign * output))
 
 
+def _compact(target: np.ndarray) -> np.ndarray:
+    """``target`` in one byte a row where it is a label: every pass reads all targets."""
+    return target.astype(np.int8) if np.isin(target, (0, 1)).all() else target
+
+
 def _blocks(encoded: DataFrame, heads: list[BoostedTrees], attributes: list[Attribute]) -> RDD:
     """One `Block` for each partition of ``encoded``, dealt out for short passes.
 
@@ -239,7 +244,7 @@ def _blocks(encoded: DataFrame, heads: list[BoostedTrees], attributes: list[Attr
                 codes.append(np.stack([a.codes(features) for a in attributes]).astype(small))
                 labelled.append(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]))
         if codes:
-            rows = pickle.dumps((np.concatenate(codes, axis=1), np.concatenate(labelled, axis=1)))
+            rows = pickle.dumps((np.concatenate(codes, axis=1), [_compact(t) for t in np.concatenate(labelled, axis=1)]))
             yield pa.RecordBatch.from_arrays([pa.array([rows], pa.binary())], ["rows"])
 
     def block(number: int, packed: Iterator) -> Iterator[Block]:
@@ -254,7 +259,7 @@ def _blocks(encoded: DataFrame, heads: list[BoostedTrees], attributes: list[Attr
 
 def _sums(block: Block, number: int, growing: dict[int, list[Level]], heads: list[dict], codes: int) -> np.ndarray:
     """Errors and rows of tree ``number``'s sample, summed by head, node of the last level and attribute value."""
-    samples, out = {}, []
+    samples, at_root, out = {}, {}, []
     for h, levels in growing.items():
         head = heads[h]
         sampling = head["seed"], head["subsamplingRate"]
@@ -263,13 +268,19 @@ def _sums(block: Block, number: int, growing: dict[int, list[Level]], heads: lis
             kept = np.flatnonzero(draws < head["subsamplingRate"])
             samples[sampling] = kept, block.codes.take(kept, axis=1).astype(np.int64)
         kept, values = samples[sampling]
-        errors = _errors(head["loss"], block.targets[block.target[h]].take(kept), block.outputs[h].take(kept), number == 0)
+        target = block.targets[block.target[h]].take(kept).astype(np.float64)
+        errors = _errors(head["loss"], target, block.outputs[h].take(kept), number == 0)
         first, size = _leaf(values, levels) * codes, codes << len(levels)
         sums, rows = np.zeros(size), np.zeros(size)
+        # Before the first split, heads with the same sample have the same rows.
+        counted = not levels and sampling in at_root
         for value in values:
             place = first + value
             sums += np.bincount(place, errors, size)
-            rows += np.bincount(place, minlength=size)
+            if not counted:
+                rows += np.bincount(place, minlength=size)
+        if not levels:
+            rows = at_root.setdefault(sampling, rows)
         out += [sums, rows]
     return np.concatenate(out)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from offerkit.operators.boosting import BoostedTrees, fit_together
+from offerkit.operators.boosting import BoostedTrees, _attributes, _blocks, fit_together
 
 SETTINGS = dict(featuresCol="x", maxDepth=3, stepSize=0.1, subsamplingRate=1.0, minInstancesPerNode=5, minInfoGain=0.01,
                 maxBins=32, seed=1)
@@ -82,3 +82,9 @@ def test_a_pass_starts_one_task_per_core(spark, table):
     context.setLocalProperty("spark.jobGroup.id", None)
     last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("many-parts")))
     assert tracker.getStageInfo(max(last.stageIds)).numTasks == cores
+
+
+def test_labels_take_one_byte_a_row(table):
+    heads = [BoostedTrees(**SETTINGS, labelCol=target) for target in ("amount", "label")]
+    block = _blocks(table, heads, _attributes(table, "x", [3], 32)).first()
+    assert [t.dtype.itemsize for t in block.targets] == [8, 1]
